@@ -1,0 +1,84 @@
+"""A keyed store written partition by partition with idempotent upserts.
+
+The store is a folder of Parquet files, one per hash bucket of the key.
+An upsert shuffles the rows by bucket, and each task merges its rows into
+the bucket files it owns: it reads the current file, lets the new rows
+replace rows with the same key, and swaps the file in with a rename.
+A retried or speculative task repeats the same merge and leaves the same
+content, so retries never duplicate keys.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _filesystem(root: str):
+    import pyarrow.fs as pafs
+
+    parsed = urlparse(root)
+    if parsed.scheme in ("", "file"):
+        return pafs.LocalFileSystem(), parsed.path or root
+    return pafs.FileSystem.from_uri(root)
+
+
+class KeyedStore:
+    """Hash-bucketed Parquet files keyed on one column."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
+        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+
+    def upsert(self, df: DataFrame) -> int:
+        """Merge ``df`` into the store; rows with a NULL key are not stored.  Returns rows written."""
+        key, root, schema = self.key, self.root, df.schema
+        rows = (df.where(F.col(key).isNotNull())
+                .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)))
+                .repartition(self.buckets, "_bucket"))
+
+        def merge_partition(batches):
+            import uuid
+
+            import pyarrow as pa
+            import pyarrow.fs as pafs
+            import pyarrow.parquet as pq
+
+            fs, base = _filesystem(root)
+            fs.create_dir(base, recursive=True)
+            tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
+            if not tables:
+                return
+            new = pa.concat_tables(tables).to_pandas()
+            for bucket, part in new.groupby("_bucket"):
+                target = f"{base}/bucket-{int(bucket):05d}.parquet"
+                part = part.drop(columns=["_bucket"])
+                info = fs.get_file_info(target)
+                if info.type != pafs.FileType.NotFound:
+                    with fs.open_input_file(target) as fh:
+                        old = pq.read_table(fh).to_pandas()
+                    part = pd_concat(old, part)
+                part = part.drop_duplicates(subset=[key], keep="last")
+                tmp = f"{base}/.tmp-{uuid.uuid4().hex}"
+                with fs.open_output_stream(tmp) as fh:
+                    pq.write_table(pa.Table.from_pandas(part, preserve_index=False), fh)
+                fs.move(tmp, target)
+                yield pa.RecordBatch.from_pydict({"bucket": [int(bucket)], "rows": [len(part)]})
+
+        stats = rows.mapInArrow(merge_partition, "bucket long, rows long").collect()
+        self._schema = schema
+        return sum(r["rows"] for r in stats)
+
+    def read(self, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(self.root)
+
+
+def pd_concat(old, new):
+    import pandas as pd
+
+    return pd.concat([old, new], ignore_index=True)
