@@ -12,7 +12,7 @@ def _col(c) -> Column:
 
 def trim_trailing(path, sep: str = "/") -> Column:
     """``path`` without trailing separators (``/5/7//`` -> ``/5/7``)."""
-    return F.regexp_replace(_col(path), f"(?:{_quote(sep)})+$", "")
+    return F.regexp_replace(_col(path), f"(?:{_quote(sep)})+\\z", "")
 
 
 def path_segments(path, sep: str = "/") -> Column:

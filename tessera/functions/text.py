@@ -29,7 +29,7 @@ def token_from_end(text, delim: str, n: int) -> Column:
     only of delimiters gives NULL.
     """
     t = _col(text)
-    trimmed = F.regexp_replace(t, f"(?:{_quote(delim)})+$", "")
+    trimmed = F.regexp_replace(t, f"(?:{_quote(delim)})+\\z", "")
     parts = F.split(trimmed, _quote(delim), -1)
     pick = F.get(parts, F.greatest(F.size(parts) - n, F.lit(0)))
     return F.when(t == "", F.lit("")).when(trimmed == "", F.lit(None).cast("string")).otherwise(pick)
