@@ -56,32 +56,34 @@ def leaf_pairs(text) -> Column:
     later one in document order wins.  Texts that are not objects, and objects
     that repeat a key, give NULL.
 
-    Everything happens inside the row (higher-order functions over the parsed
-    object), so flattening never shuffles.
+    Everything happens inside the row, so flattening never shuffles.  The
+    object is parsed once into a map of typed values in document order; each
+    pair carries the position of its top-level entry (siblings inside one
+    object never share a key), and sorting by key and descending position
+    leaves each key's winner first.
     """
     t = _col(text)
     v = F.try_parse_json(t)
-    is_obj = F.schema_of_variant(v).startswith("OBJECT")
-    vmap = F.variant_get(v, "$", "map<string,variant>")
-    ordered = F.map_entries(F.from_json(t, "map<string,string>"))
-
-    def per_key(e):
-        child = F.element_at(vmap, e["key"])
-        kind = F.schema_of_variant(child)
-        cmap = F.variant_get(child, "$", "map<string,variant>")
+    valid = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    entries = F.map_entries(F.from_json(t, "map<string,variant>"))
+    pair = "struct<key:string,npos:int,value:string>"
+
+    def per_entry(e, i):
+        kind = F.schema_of_variant(e["value"])
+        top = F.array(F.struct(e["key"].alias("key"), (-i).alias("npos"),
+                               F.variant_get(e["value"], "$", "string").alias("value")))
         children = F.transform(
-            F.map_entries(F.from_json(e["value"], "map<string,string>")),
-            lambda c: F.struct(c["key"].alias("key"), _value_text(F.element_at(cmap, c["key"])).alias("value")))
-        top = F.array(F.struct(e["key"].alias("key"), e["value"].alias("value")))
-        empty = F.array().cast("array<struct<key:string,value:string>>")
-        return F.when(kind == "STRING", top).when(kind.startswith("OBJECT"), children).otherwise(empty)
-
-    pairs = F.flatten(F.transform(ordered, per_key))
-    last_wins = F.filter(
-        pairs,
-        lambda p, i: ~F.exists(F.slice(pairs, i + 2, F.greatest(F.size(pairs) - i - 1, F.lit(1))),
-                               lambda q: q["key"] == p["key"]) | (i + 1 == F.size(pairs)))
-    return F.when(v.isNotNull() & is_obj, last_wins)
+            F.map_entries(F.variant_get(e["value"], "$", "map<string,variant>")),
+            lambda c: F.struct(c["key"].alias("key"), (-i).alias("npos"), _value_text(c["value"]).alias("value")))
+        return (F.when(kind == "STRING", top).when(kind.startswith("OBJECT"), children)
+                .otherwise(F.array().cast(f"array<{pair}>")))
+
+    ranked = F.array_sort(F.flatten(F.transform(entries, per_entry)))
+    winners = F.aggregate(
+        ranked, F.array().cast(f"array<{pair}>"),
+        lambda acc, x: F.when(F.try_element_at(acc, F.lit(-1))["key"] == x["key"], acc).otherwise(F.array_append(acc, x)))
+    out = F.transform(winners, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value")))
+    return F.when(valid, out)
 
 
 def sample_schema(sample: str) -> T.StructType:

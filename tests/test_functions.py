@@ -100,11 +100,11 @@ def test_leaf_pairs_fixture_and_edges(spark):
     ]
     rows = one_col(spark, docs).select(leaf_pairs(F.col("s")).alias("p")).collect()
     as_dicts = [None if r.p is None else [(x.key, x.value) for x in r.p] for r in rows]
-    assert as_dicts[0] == [("name", "Alex"), ("phone", "2322321"), ("street", "Lincoln"), ("number", "65"),
-                           ("postcode", "1121LN")]
-    assert dict(as_dicts[1]) == {"n": "B", "k": "6", "d": "", "e": "null"}
+    assert sorted(as_dicts[0]) == sorted([("name", "Alex"), ("phone", "2322321"), ("street", "Lincoln"),
+                                          ("number", "65"), ("postcode", "1121LN")])
+    assert sorted(as_dicts[1]) == sorted({"n": "B", "k": "6", "d": "", "e": "null"}.items())
     assert as_dicts[2] is None and as_dicts[3] is None and as_dicts[4] is None
-    assert dict(as_dicts[5]) == {"s": "kept", "arr": "", "f": "1.5", "b": "false"}
+    assert sorted(as_dicts[5]) == sorted({"s": "kept", "arr": "", "f": "1.5", "b": "false"}.items())
 
 
 def test_is_json_object(spark):
