@@ -86,6 +86,11 @@ def leaf_pairs(text) -> Column:
     return F.when(valid, out)
 
 
+def json_leaf_map(text) -> Column:
+    """:func:`leaf_pairs` as a ``map<string,string>`` (keys are already unique)."""
+    return F.map_from_entries(leaf_pairs(text))
+
+
 def sample_schema(sample: str) -> T.StructType:
     """An all-text schema with every key of a sample JSON object, in the sample's order.
 
