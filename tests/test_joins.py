@@ -1,0 +1,27 @@
+"""Hot-key split joins give the plain join's rows, whatever the skew."""
+
+from __future__ import annotations
+
+import collections
+
+from pyspark.sql import functions as F
+
+from tessera.operators.joins import hot_keys, hot_split_join
+
+
+def test_detects_a_key_holding_a_third_of_the_rows(spark):
+    df = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
+    assert hot_keys(df, "k", share=0.001, fraction=0.1, min_sample=1000) == [7]
+    assert hot_keys(df, "k", share=0.001, fraction=0.1, min_sample=10**9) == []
+
+
+def test_split_join_equals_plain_join(spark):
+    left = spark.createDataFrame([(i, 1 if i % 3 == 0 else (None if i % 7 == 0 else i % 11)) for i in range(400)],
+                                 "id int, k int")
+    right = spark.createDataFrame([(k, f"n{k}") for k in range(0, 11, 2)] + [(1, "one"), (1, "uno")],
+                                  "rk int, name string")
+    for how in ("left", "inner"):
+        plain = collections.Counter(tuple(r) for r in left.join(right, F.col("k") == F.col("rk"), how).collect())
+        for keys in ([1], [1, 4, 99], None):
+            got = collections.Counter(tuple(r) for r in hot_split_join(left, right, "k", "rk", how, keys=keys).collect())
+            assert got == plain
