@@ -27,10 +27,26 @@ def _filesystem(root: str):
 
 
 class KeyedStore:
-    """Hash-bucketed Parquet files keyed on one column."""
-
-    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = 64):
-        self.spark, self.root, self.key, self.buckets = spark, root.rstrip("/"), key, buckets
+    """Hash-bucketed Parquet files keyed on one column.
+
+    The bucket count is fixed when the store is created (written to
+    ``_buckets`` beside the data) because a key must always hash to the same
+    bucket.  By default it is the session's shuffle partition count, at least
+    64, so bucket files stay of a size one task handles.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int | None = None):
+        self.spark, self.root, self.key = spark, root.rstrip("/"), key
+        fs, base = _filesystem(self.root)
+        marker = f"{base}/_buckets"
+        if fs.get_file_info(marker).type.name != "NotFound":
+            with fs.open_input_stream(marker) as fh:
+                self.buckets = int(fh.read().decode())
+        else:
+            self.buckets = buckets or max(64, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            fs.create_dir(base, recursive=True)
+            with fs.open_output_stream(marker) as fh:
+                fh.write(str(self.buckets).encode())
 
     def upsert(self, df: DataFrame) -> int:
         """Merge ``df`` into the store; rows with a NULL key are not stored.  Returns rows written."""

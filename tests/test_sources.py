@@ -112,5 +112,7 @@ def test_keyed_store_upsert_is_idempotent(spark, tmp_dir):
     store.upsert(rows.repartition(3))
     store.upsert(rows.repartition(2))
     assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 2)]
-    store.upsert(spark.createDataFrame([("b", 5), ("c", 6)], "k string, v int"))
+    reopened = KeyedStore(spark, f"{tmp_dir}/store", key="k", buckets=99)
+    assert reopened.buckets == 4
+    reopened.upsert(spark.createDataFrame([("b", 5), ("c", 6)], "k string, v int"))
     assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 5), ("c", 6)]
