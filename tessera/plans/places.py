@@ -15,7 +15,7 @@ from tessera.operators import hierarchy
 from tessera.sources.sinks import sink_json
 from tessera.sources.tables import new_folder, node_table
 
-# DuckDB text shared by the reference queries below: the union of both tables.
+# DuckDB text shared by the SQL versions below: the union of both tables.
 NODES_SQL = """nodes AS (
   SELECT node_id, name, parent_id, path, depth FROM areas
   UNION ALL SELECT node_id, name, parent_id, path, depth FROM places)"""

@@ -19,7 +19,7 @@ def one_col(spark, values, ddl="s string"):
     return spark.createDataFrame([(v,) for v in values], ddl)
 
 
-def test_token_from_end_whole_file_fixture(spark):
+def test_token_from_end_whole_file_example(spark):
     df = spark.createDataFrame([("a@one.txt", "x:y:z"), ("b@c@two.txt", "solo"), ("d@three.txt", "p:q::")],
                                "path string, content string")
     got = df.select(F.substring_index("path", "@", -1), token_from_end(F.col("content"), ":", 2)).collect()
@@ -32,7 +32,7 @@ def test_token_from_end_edges(spark):
     assert [r.t for r in rows] == ["", None, "a", "", None, ""]
 
 
-def test_regex_nth_match_people_fixture(spark):
+def test_regex_nth_match_people_example(spark):
     prices = ["USD 11,765.00 USD 1,765.0 USD 0,5.00 USD 2,5.0",
               "USD 200,765.00 USD 20,765.0 USD 0,6.00 USD 10,10.0",
               "USD 200,765.00 USD 521,765.0 USD 0,7.00 USD200,765.0"]
@@ -81,7 +81,7 @@ def test_file_lines(spark):
         ["a", "b"], ["a", "", "b"], [], [""], ["x"]]
 
 
-def test_cast_decimal_costs_fixture(spark):
+def test_cast_decimal_costs_example(spark):
     df = spark.createDataFrame([("a", 12.45), ("b", None), ("c", 123.33), ("d", 1.3444), ("e", 1e20),
                                 ("f", float("nan"))], "id string, cost double")
     got = df.na.fill(0.0).select(cast_decimal("cost").alias("c")).collect()
@@ -89,7 +89,7 @@ def test_cast_decimal_costs_fixture(spark):
                                   Decimal("1.3444"), None, Decimal(0)]
 
 
-def test_leaf_pairs_fixture_and_edges(spark):
+def test_leaf_pairs_and_edges(spark):
     docs = [
         '{"name": "Alex", "phone": "2322321", "address": {"street": "Lincoln", "number": "65", "postcode": "1121LN"}}',
         '{"n":"A","i":5,"o":{"k":6,"d":{"q":1},"e":null,"n":"B"}}',

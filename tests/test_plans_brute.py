@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked against plain-Python versions over the same tables.
+"""Jobs without DuckDB SQL, checked against plain-Python versions over the same tables.
 
 The Python versions read the Parquet tables with pyarrow and re-derive each
 result line by line; the approximate jobs are checked against exact counts

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL, compared with DuckDB on the same tables (sf0.01 and odd rows)."""
+"""Every job that has DuckDB SQL stating its result, compared with DuckDB on the same tables (sf0.01 and odd rows)."""
 
 from __future__ import annotations
 
@@ -84,7 +84,7 @@ def tables(request, test_data_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_duckdb_sql(spark, tables, name):
     folder, con = tables
     job, sql = CASES[name]
     got = [tuple(r) for r in job(spark, folder).collect()]

@@ -32,7 +32,7 @@ def write(path: str, text: str) -> str:
     return path
 
 
-def test_scan_csv_spec_employee_fixture(spark, tmp_dir):
+def test_scan_csv_spec_employee_example(spark, tmp_dir):
     write(f"{tmp_dir}/emp/employee.csv",
           "1211,3500.0,null,marketing\n1212,3000.0,2016.12.08,IT\n1213,4000.0,2017.10.20,HR\n"
           "1214,3000.0,2017.10.20,finance\nx12,n/a,2016-12-08,\"\"\n1215,,2016.1.8\n")
