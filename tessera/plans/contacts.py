@@ -129,3 +129,25 @@ def company_heavy_contacts_approx(spark: SparkSession, data_dir: str, share: flo
     total = counts.agg(F.sum("rows")).scalar()
     return counts.where(F.col("rows") >= F.lit(share) * total).select(
         "company_id", F.col("rows").cast("double").alias("rows_est"))
+
+
+def contact_channel_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw channel label as stored, its normalised form, and how many rows and companies use it.
+
+    ``normalized`` is the label trimmed and lower-cased; ``known`` says whether
+    that is one of the five channels.  Jobs that match channels exactly see
+    only the rows whose raw label is already normalised; this shows what the
+    others would add.
+    """
+    rows = _contacts(spark, data_dir)
+    norm = F.lower(F.trim(F.col("channel")))
+    return rows.groupBy("channel").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("company_id").alias("companies")
+                                       ).select("channel", norm.alias("normalized"), "rows", "companies",
+                                                F.coalesce(norm.isin(CHANNELS), F.lit(False)).alias("known"))
+
+
+CONTACT_CHANNEL_LABELS_SQL = """
+SELECT channel, lower(trim(channel)) AS normalized, count(*) AS rows, count(DISTINCT company_id) AS companies,
+       coalesce(lower(trim(channel)) IN ('email', 'fax', 'mobile', 'phone', 'web'), false) AS known
+FROM contact_points GROUP BY channel
+"""

@@ -148,3 +148,39 @@ def places_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_folder(spark, "places-nested")
     sink_json(nested, path, mode="errorifexists")
     return spark.read.schema(nested.schema).json(path)
+
+
+def place_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parents named by some node that exist in neither table, with what hangs below them.
+
+    One row per missing parent id: ``orphans`` is the number of distinct node
+    ids naming it as their parent, ``descendants`` the number of distinct node
+    ids whose stored path runs through it.  Roots (parent -1) are not orphans.
+    """
+    nodes = node_table(spark, data_dir)
+    ids = nodes.select(F.col("node_id").alias("_id")).distinct()
+    children = nodes.select("node_id", "parent_id").where(F.col("parent_id") != -1).distinct()
+    missing = (children.join(ids, children["parent_id"] == ids["_id"], "left_anti")
+               .groupBy("parent_id").agg(F.count(F.lit(1)).alias("orphans")))
+    below = hierarchy.subtree_sizes(nodes.unionByName(
+        missing.select(F.col("parent_id").alias("node_id"), F.lit(None).cast("string").alias("name"),
+                       F.lit(None).cast("bigint").alias("parent_id"), F.lit(None).cast("string").alias("path"),
+                       F.lit(None).cast("int").alias("depth"))))
+    return missing.join(below.withColumnRenamed("node_id", "parent_id"), "parent_id", "left").select(
+        "parent_id", "orphans", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"))
+
+
+PLACE_ORPHANS_SQL = f"""
+WITH {NODES_SQL},
+ids AS (SELECT DISTINCT node_id FROM nodes),
+missing AS (
+  SELECT parent_id, count(DISTINCT node_id) AS orphans FROM nodes
+  WHERE parent_id <> -1 AND parent_id NOT IN (SELECT node_id FROM ids) GROUP BY parent_id),
+d AS (SELECT node_id, any_value(path) AS path FROM nodes GROUP BY node_id),
+m AS (
+  SELECT seg, count(DISTINCT node_id) AS c FROM (
+    SELECT node_id, unnest(string_split(regexp_replace(path, '/+$', ''), '/')) AS seg FROM d WHERE path IS NOT NULL)
+  WHERE seg <> '' GROUP BY seg)
+SELECT parent_id, orphans, coalesce(m.c, 0)::BIGINT AS descendants
+FROM missing LEFT JOIN m ON m.seg = missing.parent_id::VARCHAR
+"""

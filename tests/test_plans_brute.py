@@ -17,7 +17,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tessera.functions.text import USD_PATTERN
-from tessera.plans import contacts, keyed, landing, ledger, people, topics, versions
+from tessera.plans import contacts, employees, keyed, landing, ledger, people, topics, versions
 
 USD = re.compile(USD_PATTERN)
 
@@ -234,3 +234,12 @@ def test_topic_classifier_held_out(spark, folder):
     assert set(pred.values()) <= train_labels
     right = sum(p.rsplit("@", 1)[-1][:-4] == lab for p, lab in pred.items())
     assert right >= 0.8 * len(pred)
+
+
+def test_rejected_lines_agree_with_per_file_counts(spark, folder):
+    per_file = {r.path: r for r in employees.employee_field_rejects(spark, folder).collect()}
+    lines = employees.employee_rejected_lines(spark, folder).collect()
+    for field in ("emp_id", "salary", "dob", "active"):
+        by_path = collections.Counter(r.path for r in lines if field in r.rejected)
+        assert all(by_path[p] == per_file[p][f"bad_{field}"] for p in per_file)
+    assert all(r.rejected for r in lines)

@@ -20,6 +20,8 @@ CASES = {
     "place_ancestors": (places.place_ancestors, places.PLACE_ANCESTORS_SQL),
     "place_subtree_sizes": (places.place_subtree_sizes, places.PLACE_SUBTREE_SIZES_SQL),
     "place_root_country": (places.place_root_country, places.PLACE_ROOT_COUNTRY_SQL),
+    "place_orphans": (places.place_orphans, places.PLACE_ORPHANS_SQL),
+    "contact_channel_labels": (contacts.contact_channel_labels, contacts.CONTACT_CHANNEL_LABELS_SQL),
     "credit_units": (ledger.credit_units, ledger.CREDIT_UNITS_SQL),
     "account_credit_units": (ledger.account_credit_units, ledger.ACCOUNT_CREDIT_UNITS_SQL),
     "cost_decimal": (ledger.cost_decimal, ledger.COST_DECIMAL_SQL),
