@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.paths import path_segments
+from tessera.functions.paths import nonempty_segments, path_segments
 from tessera.operators import hierarchy
 from tessera.sources.sinks import sink_json
 from tessera.sources.tables import new_folder, node_table
@@ -157,17 +157,15 @@ def place_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     ids naming it as their parent, ``descendants`` the number of distinct node
     ids whose stored path runs through it.  Roots (parent -1) are not orphans.
     """
-    nodes = node_table(spark, data_dir)
-    ids = nodes.select(F.col("node_id").alias("_id")).distinct()
-    children = nodes.select("node_id", "parent_id").where(F.col("parent_id") != -1).distinct()
-    missing = (children.join(ids, children["parent_id"] == ids["_id"], "left_anti")
+    nodes = node_table(spark, data_dir).select("node_id", "parent_id", "path").dropDuplicates(["node_id"])
+    ids = nodes.select(F.col("node_id").alias("_id"))
+    missing = (nodes.where(F.col("parent_id") != -1)
+               .join(ids, F.col("parent_id") == F.col("_id"), "left_anti")
                .groupBy("parent_id").agg(F.count(F.lit(1)).alias("orphans")))
-    below = hierarchy.subtree_sizes(nodes.unionByName(
-        missing.select(F.col("parent_id").alias("node_id"), F.lit(None).cast("string").alias("name"),
-                       F.lit(None).cast("bigint").alias("parent_id"), F.lit(None).cast("string").alias("path"),
-                       F.lit(None).cast("int").alias("depth"))))
-    return missing.join(below.withColumnRenamed("node_id", "parent_id"), "parent_id", "left").select(
-        "parent_id", "orphans", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants"))
+    mentions = (nodes.select(F.explode(F.array_distinct(nonempty_segments(F.col("path")))).alias("_seg"))
+                .groupBy("_seg").agg(F.count(F.lit(1)).alias("descendants")))
+    return (missing.join(mentions, F.col("parent_id").cast("string") == F.col("_seg"), "left")
+            .select("parent_id", "orphans", F.coalesce("descendants", F.lit(0)).cast("bigint").alias("descendants")))
 
 
 PLACE_ORPHANS_SQL = f"""

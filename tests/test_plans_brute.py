@@ -215,6 +215,9 @@ def test_version_nest_round_trip(spark, folder):
     nested = versions.version_report_nest(spark, folder).collect()
     flat = versions.report_version_rows(spark, folder).collect()
     assert sum(len(r.versionData) for r in nested) == len(flat)
+    unnested = collections.Counter((r.report_id, str(r.received_at), i, x.version, x["count"])
+                                   for r in nested for i, x in enumerate(r.versionData))
+    assert unnested == collections.Counter((r.report_id, str(r.received_at), r.pos, r.version, r["count"]) for r in flat)
     reports = [r for r in table(folder, "version_reports") if r["payload"] is not None]
     arrays = 0
     for r in reports:

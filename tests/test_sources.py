@@ -14,6 +14,7 @@ from tessera.sources.jsonl import scan_json_inferred, scan_json_template
 from tessera.sources.keyed_store import KeyedStore
 from tessera.sources.landing import feed_lines, scan_whole_files
 from tessera.sources.sinks import sink_csv_single, sink_json, sink_partitions
+from tessera.sources.tables import new_folder, shared_dir
 from tessera.sources.views import view_roundtrip
 
 SPEC = json.dumps([
@@ -116,3 +117,11 @@ def test_keyed_store_upsert_is_idempotent(spark, tmp_dir):
     assert reopened.buckets == 4
     reopened.upsert(spark.createDataFrame([("b", 5), ("c", 6)], "k string, v int"))
     assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 5), ("c", 6)]
+
+
+def test_scratch_folders_live_under_the_checkpoint_dir(spark):
+    root = shared_dir(spark)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    assert root.split(":", 1)[-1].startswith(configured.split(":", 1)[-1].rstrip("/"))
+    a, b = new_folder(spark, "x"), new_folder(spark, "x")
+    assert a != b and a.startswith(root + "/x-")
