@@ -21,45 +21,63 @@ def _cols(x) -> list:
     return list(x)
 
 
-def pivot_first(df: DataFrame, keys, pivot_col: str, value_col: str, values, order_by=None,
+MAX_PIVOT_VALUES = 10_000
+
+
+def pivot_first(df: DataFrame, keys, pivot_col: str, value_col: str, values=None, order_by=None,
                 skip_null_values: bool = True) -> DataFrame:
     """One row per key and one column per pivot value holding that cell's first value.
 
     "First" is the smallest ``order_by`` (ties broken by the smaller value);
     rows with a NULL value are skipped when ``skip_null_values``.  ``values``
-    names the output columns and avoids a job to discover them.  Rows whose
-    pivot value is not listed only make their key appear.
+    names the output columns and avoids a job to discover them; without it the
+    distinct pivot values (at most ``MAX_PIVOT_VALUES``) are found first, in
+    sorted order.  Rows whose pivot value is not listed only make their key
+    appear.  Without ``order_by`` a cell holds some non-NULL value of the cell,
+    not a repeatable one.
     """
+    if values is None:
+        found = (df.select(pivot_col).distinct().orderBy(pivot_col).limit(MAX_PIVOT_VALUES + 1).collect())
+        if len(found) > MAX_PIVOT_VALUES:
+            raise ValueError(f"more than {MAX_PIVOT_VALUES} pivot values; pass values explicitly")
+        values = [r[0] for r in found]
     order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
     aggs = []
     for val in values:
-        cond = F.col(pivot_col) == F.lit(val)
+        cond = F.col(pivot_col).isNull() if val is None else F.col(pivot_col) == F.lit(val)
         if skip_null_values:
             cond = cond & F.col(value_col).isNotNull()
-        best = F.min(F.when(cond, F.struct(*order, F.col(value_col).alias("_v"))))
-        aggs.append(best["_v"].alias(str(val)))
+        if order:
+            best = F.min(F.when(cond, F.struct(*order, F.col(value_col).alias("_v"))))["_v"]
+        else:
+            best = F.first(F.when(cond, F.col(value_col)), ignorenulls=True)
+        aggs.append(best.alias(str(val)))
     return df.groupBy(*_cols(keys)).agg(*aggs)
 
 
-def group_collect(df: DataFrame, keys, col: str, order_by, out: str | None = None) -> DataFrame:
+def group_collect(df: DataFrame, keys, col: str, order_by=None, out: str | None = None) -> DataFrame:
     """Gather ``col`` into one array per key in ``order_by`` order, keeping repeats.
 
     NULL values of ``col`` are skipped; a key whose values are all NULL gets
     ``[]``.  The whole group ends in one array value, so a group must fit in a
-    task's memory.
+    task's memory.  Without ``order_by`` the order is whatever the shuffle
+    delivers.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
+    if not order:
+        return df.groupBy(*_cols(keys)).agg(F.collect_list(col).alias(out or col))
     item = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(col).alias("_v"))
     gathered = F.array_sort(F.collect_list(F.when(F.col(col).isNotNull(), item)))
     return df.groupBy(*_cols(keys)).agg(F.transform(gathered, lambda s: s["_v"]).alias(out or col))
 
 
-def group_array_union(df: DataFrame, keys, col: str, order_by, out: str | None = None) -> DataFrame:
+def group_array_union(df: DataFrame, keys, col: str, order_by=None, out: str | None = None) -> DataFrame:
     """Merge a key's arrays into one without repeats, each element at its first occurrence.
 
     Elements are ordered by the row's ``order_by`` and then their array
-    position.  NULL arrays and NULL elements are skipped; a key with none gets
-    ``[]``.  Repeats are removed per (key, element) *before* the per-key
+    position (without ``order_by``, the position alone, so first-seen order
+    then holds only within one row).  NULL arrays and NULL elements are
+    skipped; a key with none gets ``[]``.  Repeats are removed per (key, element) *before* the per-key
     collection, so the shuffle into each key carries each distinct element once.
     """
     keys = _cols(keys)

@@ -59,3 +59,19 @@ def parse_json_lines(line: Column | str, schema: T.StructType) -> Column:
     c = F.col(line) if isinstance(line, str) else line
     return F.from_json(c, with_corrupt_field(schema),
                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+
+
+def parse_json_array(df: DataFrame, col: str, element: T.StructType, pos: str | None = None,
+                     keep: list[str] | None = None) -> DataFrame:
+    """One row per element of a JSON array held as text in ``col``, typed by ``element``.
+
+    ``keep`` names columns of ``df`` to carry along; with ``pos`` set, the
+    element's position (from 0) is added under that name, so element order
+    survives.  Text that is not an array of objects gives no rows.
+    """
+    arr = F.from_json(F.col(col), T.ArrayType(element))
+    keep = keep or []
+    if pos is None:
+        return df.select(*keep, F.inline(arr))
+    exploded = df.select(*keep, F.posexplode(arr).alias(pos, "_e"))
+    return exploded.select(*keep, pos, *[F.col(f"_e.`{f}`").alias(f) for f in element.fieldNames()])

@@ -125,3 +125,25 @@ def test_scratch_folders_live_under_the_checkpoint_dir(spark):
     assert root.split(":", 1)[-1].startswith(configured.split(":", 1)[-1].rstrip("/"))
     a, b = new_folder(spark, "x"), new_folder(spark, "x")
     assert a != b and a.startswith(root + "/x-")
+
+
+def test_version_array_nested_and_written_as_one_json_line(spark, tmp_dir):
+    from pyspark.sql import types as T
+
+    from tessera.operators.grouping import nest_rows
+    from tessera.sources.jsonl import parse_json_array
+
+    text = ('[{"version":"1.2.3.4","count":4051},\n{"version":"1.2.3.5","count":1},\n'
+            '{"version":"1.2.4.6","count":1},\n{"version":"2.0.0.1","count":30433},\n'
+            '{"version":"3.1.2.3","count":112195},\n{"version":"3.1.0.4","count":11457}]')
+    element = T.StructType([T.StructField("version", T.StringType()), T.StructField("count", T.DecimalType(38, 0))])
+    rows = parse_json_array(spark.createDataFrame([(text,)], "doc string"), "doc", element, pos="pos")
+    nested = nest_rows(rows, "versionData", ["version", "count"], header={"totalUsers": 100500}, order_by=["pos"])
+    nested = nested.select(F.col("totalUsers").cast("int").alias("totalUsers"), "versionData")
+    sink_json(nested, f"{tmp_dir}/versions")
+    lines = [line for p in glob.glob(f"{tmp_dir}/versions/part-*") for line in open(p).read().splitlines()]
+    assert len(lines) == 1
+    doc = json.loads(lines[0])
+    assert doc["totalUsers"] == 100500
+    assert [(v["version"], v["count"]) for v in doc["versionData"]] == [
+        ("1.2.3.4", 4051), ("1.2.3.5", 1), ("1.2.4.6", 1), ("2.0.0.1", 30433), ("3.1.2.3", 112195), ("3.1.0.4", 11457)]
