@@ -120,13 +120,14 @@ def resolve_chains(nodes: DataFrame, id_col: str = "node_id", parent_col: str =
     state = persist_table(state, "chains")
     total = state.count()
     max_rounds = int(math.log2(max(total, 2))) + 2
+    small = [] if total < 1_000_000 else None
     for _ in range(max_rounds):
         active = state.where(~F.col("done"))
         if active.limit(1).count() == 0:
             break
         look = state.select(F.col("x").alias("y"), F.col("p").alias("yp"), F.col("acc").alias("yacc"),
                             F.col("done").alias("ydone"), F.col("chain").alias("ychain"))
-        j = hot_split_join(active, look, "p", "y", "left")
+        j = hot_split_join(active, look, "p", "y", "left", keys=small)
         via = F.concat(F.col("yacc"), F.array(F.col("p")), F.col("acc"))
         missing = F.col("y").isNull()
         new_acc = F.when(~missing & ~F.col("ydone"), via).otherwise(F.col("acc"))
