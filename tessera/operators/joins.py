@@ -32,18 +32,52 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.001, fraction: float = 0.
     return [r["k"] for r in rows]
 
 
+def reads_little(df: DataFrame, max_bytes: int = 1 << 30, max_files: int = 1000) -> bool:
+    """True when ``df`` is computed from at most ``max_files`` files totalling at most ``max_bytes``.
+
+    Only file metadata is read, and only when there are few files; a plan
+    over many files, or one whose files cannot be inspected, counts as large.
+    """
+    from urllib.parse import urlparse
+
+    import pyarrow.fs as pafs
+
+    files = df.inputFiles()
+    if not files or len(files) > max_files:
+        return False
+    total = 0
+    try:
+        for f in files:
+            u = urlparse(f)
+            if u.scheme in ("", "file"):
+                fs, path = pafs.LocalFileSystem(), u.path
+            else:
+                fs, path = pafs.FileSystem.from_uri(f)
+            total += fs.get_file_info(path).size or 0
+            if total > max_bytes:
+                return False
+    except (OSError, ValueError, TypeError):
+        return False
+    return True
+
+
 def hot_split_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left",
                    keys: list | None = None, share: float = 0.001, max_broadcast_rows: int = 2_000_000) -> DataFrame:
     """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys broadcast.
 
     ``how`` is ``inner`` or ``left``.  The key names must differ between the
-    two sides (rename one first).  ``keys`` overrides hot-key detection.
+    two sides (rename one first).  ``keys`` overrides hot-key detection,
+    which is skipped for a probe side read from under a gigabyte of files
+    (a partition of that input cannot hold enough rows to stall a task).
     """
     if how not in ("inner", "left"):
         raise ValueError("hot_split_join supports inner and left joins")
     if left_key == right_key:
         raise ValueError("give the two join keys different names")
-    hot = hot_keys(left, left_key, share) if keys is None else list(keys)
+    if keys is None:
+        hot = [] if reads_little(left) else hot_keys(left, left_key, share)
+    else:
+        hot = list(keys)
     cond = F.col(left_key) == F.col(right_key)
     if not hot:
         return left.join(right, cond, how)

@@ -25,3 +25,13 @@ def test_split_join_equals_plain_join(spark):
         for keys in ([1], [1, 4, 99], None):
             got = collections.Counter(tuple(r) for r in hot_split_join(left, right, "k", "rk", how, keys=keys).collect())
             assert got == plain
+
+
+def test_small_file_inputs_skip_detection(spark, tmp_dir):
+    from tessera.operators.joins import reads_little
+
+    spark.range(1000).write.parquet(f"{tmp_dir}/t")
+    df = spark.read.parquet(f"{tmp_dir}/t")
+    assert reads_little(df)
+    assert not reads_little(df, max_bytes=10)
+    assert not reads_little(spark.range(10))
