@@ -50,7 +50,7 @@ class KeyedStore:
 
     def upsert(self, df: DataFrame) -> int:
         """Merge ``df`` into the store; rows with a NULL key are not stored.  Returns rows written."""
-        key, root, schema = self.key, self.root, df.schema
+        key, root = self.key, self.root
         rows = (df.where(F.col(key).isNotNull())
                 .withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)))
                 .repartition(self.buckets, "_bucket"))
@@ -58,6 +58,7 @@ class KeyedStore:
         def merge_partition(batches):
             import uuid
 
+            import pandas as pd
             import pyarrow as pa
             import pyarrow.fs as pafs
             import pyarrow.parquet as pq
@@ -75,7 +76,7 @@ class KeyedStore:
                 if info.type != pafs.FileType.NotFound:
                     with fs.open_input_file(target) as fh:
                         old = pq.read_table(fh).to_pandas()
-                    part = pd_concat(old, part)
+                    part = pd.concat([old, part], ignore_index=True)
                 part = part.drop_duplicates(subset=[key], keep="last")
                 tmp = f"{base}/.tmp-{uuid.uuid4().hex}"
                 with fs.open_output_stream(tmp) as fh:
@@ -84,7 +85,6 @@ class KeyedStore:
                 yield pa.RecordBatch.from_pydict({"bucket": [int(bucket)], "rows": [len(part)]})
 
         stats = rows.mapInArrow(merge_partition, "bucket long, rows long").collect()
-        self._schema = schema
         return sum(r["rows"] for r in stats)
 
     def read(self, schema: T.StructType | None = None) -> DataFrame:
@@ -92,9 +92,3 @@ class KeyedStore:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.root)
-
-
-def pd_concat(old, new):
-    import pandas as pd
-
-    return pd.concat([old, new], ignore_index=True)

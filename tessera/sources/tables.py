@@ -60,8 +60,3 @@ def persist_table(df: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
-
-
-def with_literal(df: DataFrame, **values) -> DataFrame:
-    """Add constant columns."""
-    return df.withColumns({k: F.lit(v) for k, v in values.items()})

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tessera.functions.json import is_json_object, leaf_pairs, sample_schema
+from tessera.functions.json import is_json_object, json_leaf_map, leaf_pairs, sample_schema
 from tessera.functions.numbers import cast_decimal
 from tessera.functions.paths import nonempty_segments, path_segment_count, path_segments
 from tessera.functions.text import declared_names, file_lines, hash_key, regex_matches, regex_nth_match, \
@@ -116,3 +116,9 @@ def test_is_json_object(spark):
 def test_sample_schema_keeps_sample_order():
     st = sample_schema(json.dumps({"key1": "a", "key2": 2, "key3": {"key3_k1": "x", "key3_k2": None}}))
     assert st.simpleString() == "struct<key1:string,key2:string,key3:struct<key3_k1:string,key3_k2:string>>"
+
+
+def test_json_leaf_map(spark):
+    df = one_col(spark, ['{"name": "Alex", "address": {"street": "Lincoln", "name": "B"}}', '[1]'])
+    got = [r.m for r in df.select(json_leaf_map(F.col("s")).alias("m")).collect()]
+    assert got == [{"name": "B", "street": "Lincoln"}, None]
