@@ -87,8 +87,7 @@ def late_landing_files(spark: SparkSession, data_dir: str, min_days: int = 2) ->
     parts = F.split("path", "/")
     path_date = F.try_to_date(F.concat_ws("/", F.get(parts, 1), F.get(parts, 2), F.get(parts, 3)), "yyyy/MM/dd")
     dated = lf.select("path", path_date.alias("path_date"), "arrived_at")
-    late = F.floor((F.unix_micros(F.col("arrived_at").cast("timestamp"))
-                    - F.unix_micros(F.col("path_date").cast("timestamp"))) / F.lit(86_400_000_000)).cast("int")
+    late = F.timestamp_diff("DAY", F.col("path_date").cast("timestamp_ntz"), F.col("arrived_at")).cast("int")
     return dated.select("path", "path_date", "arrived_at", late.alias("days_late")).where(F.col("days_late") >= min_days)
 
 

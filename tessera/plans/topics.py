@@ -44,7 +44,7 @@ def post_topic_classifier(spark: SparkSession, data_dir: str, split_at: dt.datet
     """Train on posts that arrived before ``split_at``; predict the topic of every later post."""
     posts = feed_files(read_table(spark, data_dir, "landing_files"), "posts").select(
         "path", "content", "arrived_at", topic_label("path").alias("label"))
-    cutoff = F.lit(split_at).cast("timestamp_ntz")
+    cutoff = F.lit(split_at.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     train = posts.where(F.col("arrived_at") < cutoff)
     later = posts.where(F.col("arrived_at") >= cutoff)
     model = topic_pipeline().fit(train)

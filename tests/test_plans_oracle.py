@@ -93,3 +93,17 @@ def test_job_matches_duckdb_sql(spark, tables, name):
     want = [tuple(r) for r in con.execute(sql).fetchall()]
     assert len(got) == len(want)
     assert canon(got) == canon(want)
+
+
+def test_date_arithmetic_ignores_the_session_time_zone(spark, test_data_dir):
+    folder = os.path.join(test_data_dir, "sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW landing_files AS SELECT * FROM read_parquet('{folder}/landing_files.parquet')")
+    want = canon(con.execute(landing.LATE_LANDING_FILES_SQL).fetchall())
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("Europe/Amsterdam", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert canon([tuple(r) for r in landing.late_landing_files(spark, folder).collect()]) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
