@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from tessera.functions.text import file_lines
 
 
-def scan_whole_files(spark: SparkSession, glob: str, root: str | None = None) -> DataFrame:
-    """Read every file matching ``glob`` as one row ``(path, content, arrived_at)``.
+def scan_whole_files(spark: SparkSession, glob: str, root: str | None = None, recursive: bool = True) -> DataFrame:
+    """Read every file under ``glob`` (a folder or a pattern) as one row ``(path, content, arrived_at)``.
 
-    ``path`` is the decoded file path, relative to ``root`` when given;
-    ``arrived_at`` is the file's modification time.  Spark skips empty files
-    and names starting with ``_`` or ``.``.
+    Folders are searched recursively unless ``recursive`` is false.  ``path``
+    is the decoded file path, relative to ``root`` when given; ``arrived_at``
+    is the file's modification time.  Spark skips empty files and names
+    starting with ``_`` or ``.``.
     """
-    df = spark.read.text(glob, wholetext=True)
+    df = spark.read.text(glob, wholetext=True, recursiveFileLookup=recursive)
     raw = F.col("_metadata.file_path")
     path = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
     if root is not None:

@@ -147,3 +147,15 @@ def test_version_array_nested_and_written_as_one_json_line(spark, tmp_dir):
     assert doc["totalUsers"] == 100500
     assert [(v["version"], v["count"]) for v in doc["versionData"]] == [
         ("1.2.3.4", 4051), ("1.2.3.5", 1), ("1.2.4.6", 1), ("2.0.0.1", 30433), ("3.1.2.3", 112195), ("3.1.0.4", 11457)]
+
+
+def test_whole_file_scan_round_trips_the_landing_table(spark, test_data_dir, tmp_dir):
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(os.path.join(test_data_dir, "odd", "landing_files.parquet")).to_pylist()
+    for r in rows:
+        write(f"{tmp_dir}/landing/{r['path']}", r["content"])
+    scanned = scan_whole_files(spark, f"{tmp_dir}/landing", root=f"file:{tmp_dir}/landing")
+    got = {(r.path, r.content) for r in scanned.collect()}
+    want = {(r["path"], r["content"]) for r in rows if r["content"]}
+    assert got == want
