@@ -18,7 +18,7 @@ from tessera.operators.schemas import spec_to_schema
 from tessera.plans.landing import feed_log_fields, load_posts
 from tessera.operators.ordering import zip_by_position
 from tessera.sources.csvspec import parse_csv_line
-from tessera.sources.landing import feed_lines, non_blank
+from tessera.sources.landing import feed_lines, non_blank, scan_whole_files
 from tessera.sources.tables import new_folder, read_table
 
 
@@ -87,3 +87,15 @@ def landing_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the whole landing folder into typed tables and quarantines; one manifest row per table."""
     landing = read_table(spark, data_dir, "landing_files")
     return ingest_landing(spark, landing, _catalog(spark, data_dir), new_folder(spark, "landing-ingest"))
+
+
+def ingest_folder(spark: SparkSession, folder: str, catalog: DataFrame, out_root: str) -> DataFrame:
+    """Ingest a real landing folder: every file read whole, then :func:`ingest_landing`.
+
+    ``catalog`` is the dataset catalogue table (``dataset, spec_json, sample_json``).
+    """
+    rows = catalog.select("dataset", "spec_json", "sample_json").collect()
+    specs = {r["dataset"]: (r["spec_json"], r["sample_json"]) for r in rows}
+    prefix = folder if ":" in folder.split("/", 1)[0] else f"file:{folder}"
+    landing = scan_whole_files(spark, folder, root=prefix)
+    return ingest_landing(spark, landing, specs, out_root)

@@ -25,3 +25,21 @@ def test_ingest_tables_and_restart(spark, test_data_dir, tmp_dir):
     again = ingest.ingest_landing(spark, lf, catalog, root).collect()
     assert sorted((r.table, r.rows) for r in again) == sorted(first.items())
     assert {f: os.path.getmtime(f"{root}/{f}") for f in first} == stamps
+
+
+def test_ingest_from_a_real_folder_matches_the_table(spark, test_data_dir, tmp_dir):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(test_data_dir, "odd")
+    for r in pq.read_table(f"{folder}/landing_files.parquet").to_pylist():
+        target = f"{tmp_dir}/landing/{r['path']}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", encoding="utf-8", newline="") as fh:
+            fh.write(r["content"])
+    catalog = read_table(spark, folder, "dataset_catalog")
+    from_files = {r.table: r.rows for r in ingest.ingest_folder(spark, f"{tmp_dir}/landing", catalog,
+                                                                 f"{tmp_dir}/out-files").collect()}
+    lf = read_table(spark, folder, "landing_files")
+    from_table = {r.table: r.rows for r in ingest.ingest_landing(spark, lf, ingest._catalog(spark, folder),
+                                                                  f"{tmp_dir}/out-table").collect()}
+    assert from_files == from_table
