@@ -246,3 +246,94 @@ def test_rejected_lines_agree_with_per_file_counts(spark, folder):
         by_path = collections.Counter(r.path for r in lines if field in r.rejected)
         assert all(by_path[p] == per_file[p][f"bad_{field}"] for p in per_file)
     assert all(r.rejected for r in lines)
+
+
+def test_catalog_spec_check(spark, folder):
+    from tessera.plans import catalog
+
+    names = {"double": "double", "integer": "int", "string": "string", "date": "date", "bool": "boolean"}
+    want = set()
+    for r in table(folder, "dataset_catalog"):
+        if r["spec_json"] is None:
+            continue
+        try:
+            entries = json.loads(r["spec_json"])
+        except ValueError:
+            continue
+        for i, e in enumerate(entries):
+            t = names.get(e.get("_type"))
+            want.add((r["dataset"], i, e.get("name"), t, e.get("nullable"), t is not None))
+    assert {tuple(x) for x in catalog.catalog_spec_check(spark, folder).collect()} == want
+
+
+def _json_kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, int):
+        return "bigint"
+    if isinstance(v, float):
+        return "double"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    return "struct"
+
+
+def brute_people_schema(folder):
+    """Leaf types as Spark's JSON inference assigns them, for the value kinds the people feed holds."""
+    kinds = collections.defaultdict(set)
+    broken = False
+
+    def walk(obj, prefix):
+        for k, v in obj.items():
+            kinds[prefix + k].add(_json_kind(v))
+            if isinstance(v, dict):
+                walk(v, prefix + k + ".")
+
+    for _, _, line in lines_of(folder, "people/"):
+        if not line.strip():
+            continue
+        doc = strict_object(line)
+        if doc is Repeated:
+            continue
+        if doc is None:
+            broken = True
+            continue
+        walk(doc, "")
+    leaves = {}
+    for path, ks in kinds.items():
+        ks = ks - {"null"}
+        if "struct" in ks and ks == {"struct"}:
+            continue
+        if not ks or "string" in ks or "struct" in ks or "array" in ks:
+            leaves[path] = "string"
+        elif ks == {"bigint"}:
+            leaves[path] = "bigint"
+        elif ks <= {"bigint", "double"}:
+            leaves[path] = "double"
+        else:
+            leaves[path] = "string" if len(ks) > 1 else ks.pop()
+    structs = {p for p, ks in kinds.items() if ks - {"null"} == {"struct"}}
+    if broken:
+        leaves["_corrupt_record"] = "string"
+    return leaves, structs
+
+
+def test_people_schema_jobs(spark, folder):
+    leaves, structs = brute_people_schema(folder)
+    got = {r.field: r.data_type for r in people.people_schema_inference(spark, folder).collect()}
+    assert got == leaves
+    report = {r.field: (r.found_type, r.status) for r in people.people_record_type_check(spark, folder).collect()}
+    for f in ("name", "phone", "address.street", "address.number", "address.postcode"):
+        assert report[f][0] == leaves.get(f)
+        assert report[f][1] == ("missing" if f not in leaves else ("ok" if leaves[f] == "string" else "mismatch"))
+    assert report["address"][1] == ("ok" if "address" in structs else "missing" if "address" not in leaves
+                                    else "mismatch")
+    top = {f.split(".")[0] for f in leaves if f != "_corrupt_record"}
+    cat = [r for r in table(folder, "dataset_catalog") if r["dataset"] == "people"][0]
+    declared = {e.strip().split(" ")[0] for e in re.split(r",(?![^()]*\))", cat["declared_columns"]) if e.strip()}
+    want = {(n, "declared_only") for n in declared - top} | {(n, "inferred_only") for n in top - declared}
+    assert {tuple(r) for r in people.people_declared_vs_inferred(spark, folder).collect()} == want
