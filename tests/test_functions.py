@@ -27,6 +27,7 @@ def test_token_from_end_whole_file_example(spark):
 
 
 def test_token_from_end_edges(spark):
+    # made-up post bodies, some deliberately malformed
     rows = one_col(spark, ["", ":::", "a:b\n", "a:b::\n", None, "a::b"]).select(
         token_from_end(F.col("s"), ":", 2).alias("t")).collect()
     assert [r.t for r in rows] == ["", None, "a", "", None, ""]
@@ -90,6 +91,7 @@ def test_cast_decimal_costs_example(spark):
 
 
 def test_leaf_pairs_and_edges(spark):
+    # made-up documents, some deliberately broken
     docs = [
         '{"name": "Alex", "phone": "2322321", "address": {"street": "Lincoln", "number": "65", "postcode": "1121LN"}}',
         '{"n":"A","i":5,"o":{"k":6,"d":{"q":1},"e":null,"n":"B"}}',
@@ -108,6 +110,7 @@ def test_leaf_pairs_and_edges(spark):
 
 
 def test_is_json_object(spark):
+    # made-up texts, some deliberately broken
     vals = ['{"a": 1}', '{"a": 1, "a": 2}', "[1]", "42", "null", '{"a": ', "", None]
     got = [r.o for r in one_col(spark, vals).select(is_json_object(F.col("s")).alias("o")).collect()]
     assert got == [True, True, False, False, False, False, False, False]
