@@ -9,6 +9,7 @@ an interrupted ingestion resumes without redoing or duplicating work.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,22 +66,33 @@ def landing_tables(spark: SparkSession, landing: DataFrame, catalog: dict) -> di
     }
 
 
-def ingest_landing(spark: SparkSession, landing: DataFrame, catalog: dict, out_root: str) -> DataFrame:
-    """Write every landing table under ``out_root`` (skipping those already recorded); return the manifest."""
+def ingest_landing(spark: SparkSession, landing: DataFrame, catalog: dict, out_root: str,
+                   parallel: int = 4) -> DataFrame:
+    """Write every landing table under ``out_root`` (skipping those already recorded); return the manifest.
+
+    The tables are independent, so up to ``parallel`` of them are written as
+    concurrent Spark jobs.  Each finished table records itself in its own
+    manifest folder (``_manifest/table=<name>``), written only after the
+    table itself, so a restart skips exactly the tables that completed.
+    """
     manifest = f"{out_root}/_manifest"
     try:
         done = {r["table"] for r in spark.read.parquet(manifest).select("table").collect()}
     except Exception:
         done = set()
-    for name, build in landing_tables(spark, landing, catalog).items():
-        if name in done:
-            continue
+
+    def write(item) -> None:
+        name, build = item
         target = f"{out_root}/{name}"
         build().write.mode("overwrite").parquet(target)
         rows = spark.read.parquet(target).count()
-        (spark.createDataFrame([(name, target, rows)], "table string, path string, rows bigint")
-         .write.mode("append").parquet(manifest))
-    return spark.read.parquet(manifest)
+        (spark.createDataFrame([(target, rows)], "path string, rows bigint")
+         .write.mode("overwrite").parquet(f"{manifest}/table={name}"))
+
+    todo = [(n, b) for n, b in landing_tables(spark, landing, catalog).items() if n not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, todo))
+    return spark.read.parquet(manifest).select("table", "path", "rows")
 
 
 def landing_ingest_all(spark: SparkSession, data_dir: str) -> DataFrame:
