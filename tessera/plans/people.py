@@ -163,3 +163,25 @@ def people_leaf_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each people object flattened by one level into ``(key, value)`` text pairs."""
     lines = people_lines(spark, data_dir)
     return lines.select("path", "line_no", F.inline(leaf_pairs(F.col("line"))))
+
+
+# DuckDB: every line of the people files with its number, blank lines included.
+_PEOPLE_LINES_SQL = r"""
+lines AS (
+  SELECT path, unnest(string_split(CASE WHEN ends_with(content, chr(10)) THEN content[1:-2] ELSE content END, chr(10))) AS line,
+         generate_subscripts(string_split(CASE WHEN ends_with(content, chr(10)) THEN content[1:-2] ELSE content END, chr(10)), 1)::INT AS line_no
+  FROM landing_files WHERE starts_with(path, 'people/') AND content <> '')"""
+
+PEOPLE_DUPLICATE_LINES_SQL = f"""
+WITH {_PEOPLE_LINES_SQL}
+SELECT line, count(*) AS occurrences, count(DISTINCT path) AS files FROM lines
+WHERE trim(line) <> '' GROUP BY line HAVING count(*) >= 2
+"""
+
+PEOPLE_ALL_USD_AMOUNTS_SQL = f"""
+WITH {_PEOPLE_LINES_SQL},
+p AS (SELECT path, line_no, json_extract_string(line, '$.price') AS price FROM lines
+      WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'),
+m AS (SELECT path, line_no, regexp_extract_all(price, 'USD (\\d+),?(\\d+).\\d+') AS ms FROM p WHERE price IS NOT NULL)
+SELECT path, line_no, (generate_subscripts(ms, 1) - 1)::INT AS idx, unnest(ms) AS amount FROM m
+"""
