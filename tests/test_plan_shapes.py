@@ -50,7 +50,7 @@ def test_dense_index_has_no_single_partition_window(spark, small):
     df = spark.read.parquet(f"{small}/account_currencies.parquet").select("load_seq")
     text = plan_text(dense_index(df, ["load_seq"], rows_per_bucket=500))
     assert "SinglePartition" not in text
-    assert "_bucket" in text
+    assert "Window" not in text
 
 
 def test_per_key_aggregates_combine_before_the_shuffle(spark, small):
