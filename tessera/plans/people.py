@@ -185,3 +185,14 @@ p AS (SELECT path, line_no, json_extract_string(line, '$.price') AS price FROM l
 m AS (SELECT path, line_no, regexp_extract_all(price, 'USD (\\d+),?(\\d+).\\d+') AS ms FROM p WHERE price IS NOT NULL)
 SELECT path, line_no, (generate_subscripts(ms, 1) - 1)::INT AS idx, unnest(ms) AS amount FROM m
 """
+
+PEOPLE_ADDRESS_FLAT_SQL = f"""
+WITH {_PEOPLE_LINES_SQL},
+o AS (SELECT path, line_no, line::JSON AS j FROM lines WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT')
+SELECT path, line_no, json_extract_string(j, '$.name') AS name, json_extract_string(j, '$.phone') AS phone,
+       json_extract_string(j, '$.price') AS price,
+       CASE WHEN json_type(j, '$.address') = 'OBJECT' THEN json_extract_string(j, '$.address.street') END AS street,
+       CASE WHEN json_type(j, '$.address') = 'OBJECT' THEN json_extract_string(j, '$.address.number') END AS number,
+       CASE WHEN json_type(j, '$.address') = 'OBJECT' THEN json_extract_string(j, '$.address.postcode') END AS postcode
+FROM o
+"""

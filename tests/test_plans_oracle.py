@@ -49,6 +49,7 @@ CASES = {
     "late_landing_files": (landing.late_landing_files, landing.LATE_LANDING_FILES_SQL),
     "export_positional_pairs": (landing.export_positional_pairs, landing.EXPORT_POSITIONAL_PAIRS_SQL),
     "people_duplicate_lines": (people.people_duplicate_lines, people.PEOPLE_DUPLICATE_LINES_SQL),
+    "people_address_flat": (people.people_address_flat, people.PEOPLE_ADDRESS_FLAT_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
 
