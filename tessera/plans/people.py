@@ -196,3 +196,21 @@ SELECT path, line_no, json_extract_string(j, '$.name') AS name, json_extract_str
        CASE WHEN json_type(j, '$.address') = 'OBJECT' THEN json_extract_string(j, '$.address.postcode') END AS postcode
 FROM o
 """
+
+PEOPLE_QUARANTINE_SQL = f"""
+WITH {_PEOPLE_LINES_SQL}
+SELECT path, line_no, line FROM lines
+WHERE trim(line) <> '' AND NOT (CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END)
+"""
+
+PEOPLE_NTH_USD_AMOUNT_SQL = f"""
+WITH {_PEOPLE_LINES_SQL},
+o AS (SELECT line::JSON AS j FROM lines
+      WHERE trim(line) <> '' AND CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END),
+p AS (SELECT json_extract_string(j, '$.name') AS name, json_extract_string(j, '$.phone') AS phone,
+             json_extract_string(j, '$.price') AS price FROM o)
+SELECT name, phone, price,
+       CASE WHEN price IS NULL THEN NULL
+            ELSE coalesce(regexp_extract_all(price, 'USD (\\d+),?(\\d+).\\d+')[3], '') END AS priceInDollars
+FROM p
+"""

@@ -50,6 +50,8 @@ CASES = {
     "export_positional_pairs": (landing.export_positional_pairs, landing.EXPORT_POSITIONAL_PAIRS_SQL),
     "people_duplicate_lines": (people.people_duplicate_lines, people.PEOPLE_DUPLICATE_LINES_SQL),
     "people_address_flat": (people.people_address_flat, people.PEOPLE_ADDRESS_FLAT_SQL),
+    "people_quarantine": (people.people_quarantine, people.PEOPLE_QUARANTINE_SQL),
+    "people_nth_usd_amount": (people.people_nth_usd_amount, people.PEOPLE_NTH_USD_AMOUNT_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
 
