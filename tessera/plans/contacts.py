@@ -151,3 +151,9 @@ SELECT channel, lower(trim(channel)) AS normalized, count(*) AS rows, count(DIST
        coalesce(lower(trim(channel)) IN ('email', 'fax', 'mobile', 'phone', 'web'), false) AS known
 FROM contact_points GROUP BY channel
 """
+
+
+COMPANY_HEAVY_CONTACTS_APPROX_SQL = """
+WITH c AS (SELECT company_id, count(*) AS n FROM contact_points GROUP BY company_id)
+SELECT company_id, n::DOUBLE AS rows_est FROM c WHERE n >= 0.0075 * (SELECT sum(n) FROM c)
+"""

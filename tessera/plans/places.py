@@ -138,6 +138,32 @@ def place_path_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.repair_paths(node_table(spark, data_dir))
 
 
+PLACE_PATH_REPAIR_SQL = f"""
+WITH RECURSIVE {NODES_SQL},
+d AS (SELECT node_id, any_value(parent_id) AS parent_id, any_value(path) AS path, any_value(depth) AS depth
+      FROM nodes GROUP BY node_id),
+walk(node_id, cur, chain, steps) AS (
+  SELECT node_id, parent_id, []::BIGINT[], 0 FROM d
+  UNION ALL
+  SELECT w.node_id, d.parent_id, list_prepend(w.cur, w.chain), w.steps + 1
+  FROM walk w JOIN d ON d.node_id = w.cur
+  WHERE w.cur <> -1 AND w.steps < (SELECT count(*) FROM d)),
+last AS (SELECT node_id, arg_max(cur, steps) AS top, arg_max(chain, steps) AS chain FROM walk GROUP BY node_id),
+res AS (
+  SELECT node_id,
+         CASE WHEN top = -1 AND len(chain) = len(list_distinct(chain)) AND NOT list_contains(chain, node_id)
+              THEN chain END AS chain
+  FROM last)
+SELECT r.node_id,
+       CASE WHEN r.chain IS NULL THEN NULL WHEN len(r.chain) = 0 THEN ''
+            ELSE '/' || array_to_string(r.chain, '/') END AS computed_path,
+       len(r.chain)::INT AS computed_depth,
+       coalesce(regexp_replace(d.path, '/+$', '') = (CASE WHEN len(r.chain) = 0 THEN '' ELSE '/' || array_to_string(r.chain, '/') END)
+                AND d.depth = len(r.chain), false) AS path_ok
+FROM res r JOIN d ON d.node_id = r.node_id
+"""
+
+
 def places_nested_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest each parent's child rows into one array and write it as JSON Lines.
 

@@ -21,6 +21,9 @@ CASES = {
     "place_subtree_sizes": (places.place_subtree_sizes, places.PLACE_SUBTREE_SIZES_SQL),
     "place_root_country": (places.place_root_country, places.PLACE_ROOT_COUNTRY_SQL),
     "place_orphans": (places.place_orphans, places.PLACE_ORPHANS_SQL),
+    "place_path_repair": (places.place_path_repair, places.PLACE_PATH_REPAIR_SQL),
+    "catalog_spec_check": (catalog.catalog_spec_check, catalog.CATALOG_SPEC_CHECK_SQL),
+    "company_heavy_contacts_approx": (contacts.company_heavy_contacts_approx, contacts.COMPANY_HEAVY_CONTACTS_APPROX_SQL),
     "contact_channel_labels": (contacts.contact_channel_labels, contacts.CONTACT_CHANNEL_LABELS_SQL),
     "credit_units": (ledger.credit_units, ledger.CREDIT_UNITS_SQL),
     "account_credit_units": (ledger.account_credit_units, ledger.ACCOUNT_CREDIT_UNITS_SQL),
