@@ -73,3 +73,25 @@ def keyed_attr_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyed record flattened by one level into ``(key, value)`` text pairs."""
     lines = keyed_lines(spark, data_dir)
     return lines.select("path", "line_no", F.inline(leaf_pairs(F.col("line"))))
+
+
+KEYED_UNKNOWN_KEYS_SQL = r"""
+WITH lines AS (
+  SELECT path, unnest(string_split(CASE WHEN ends_with(content, chr(10)) THEN content[1:-2] ELSE content END, chr(10))) AS line
+  FROM landing_files WHERE starts_with(path, 'keyed/') AND content <> ''),
+o AS (SELECT row_number() OVER () AS rid, line::JSON AS j FROM lines
+      WHERE CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END),
+s AS (SELECT sample_json::JSON AS sj FROM dataset_catalog WHERE dataset = 'keyed_records'),
+sk AS (SELECT unnest(json_keys(sj)) AS k FROM s),
+so AS (SELECT k FROM sk, s WHERE json_type(json_extract(sj, '$."' || k || '"')) = 'OBJECT'),
+top AS (SELECT DISTINCT rid, unnest(json_keys(j)) AS k FROM o),
+u1 AS (SELECT rid, k AS key_path FROM top WHERE k NOT IN (SELECT k FROM sk)),
+inner_keys AS (
+  SELECT DISTINCT o.rid, so.k AS parent, unnest(json_keys(json_extract(o.j, '$."' || so.k || '"'))) AS k2
+  FROM o, so WHERE json_type(json_extract(o.j, '$."' || so.k || '"')) = 'OBJECT'),
+declared_inner AS (SELECT so.k AS parent, unnest(json_keys(json_extract(s.sj, '$."' || so.k || '"'))) AS k2 FROM so, s),
+u2 AS (SELECT i.rid, i.parent || '.' || i.k2 AS key_path FROM inner_keys i
+       ANTI JOIN declared_inner d ON d.parent = i.parent AND d.k2 = i.k2)
+SELECT key_path, count(*) AS lines FROM (SELECT DISTINCT rid, key_path FROM (SELECT * FROM u1 UNION ALL SELECT * FROM u2))
+GROUP BY key_path
+"""

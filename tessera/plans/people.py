@@ -214,3 +214,19 @@ SELECT name, phone, price,
             ELSE coalesce(regexp_extract_all(price, 'USD (\\d+),?(\\d+).\\d+')[3], '') END AS priceInDollars
 FROM p
 """
+
+PEOPLE_DECLARED_VS_INFERRED_SQL = f"""
+WITH {_PEOPLE_LINES_SQL},
+inferred AS (
+  SELECT DISTINCT unnest(json_keys(line::JSON)) AS column_name FROM lines
+  WHERE trim(line) <> '' AND CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END),
+declared AS (
+  SELECT DISTINCT split_part(trim(e), ' ', 1) AS column_name
+  FROM (SELECT unnest(string_split(regexp_replace(declared_columns, '\\([^()]*\\)', '', 'g'), ',')) AS e
+        FROM dataset_catalog WHERE dataset = 'people')
+  WHERE split_part(trim(e), ' ', 1) <> '')
+SELECT coalesce(d.column_name, i.column_name) AS column_name,
+       CASE WHEN i.column_name IS NULL THEN 'declared_only' ELSE 'inferred_only' END AS side
+FROM declared d FULL OUTER JOIN inferred i ON d.column_name = i.column_name
+WHERE d.column_name IS NULL OR i.column_name IS NULL
+"""

@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import activities, catalog, contacts, currencies, landing, ledger, people, places, versions
+from tessera.plans import activities, catalog, contacts, currencies, keyed, landing, ledger, people, places, versions
 
 CASES = {
     "place_hierarchy_flatten": (places.place_hierarchy_flatten, places.PLACE_HIERARCHY_FLATTEN_SQL),
@@ -55,6 +55,8 @@ CASES = {
     "people_address_flat": (people.people_address_flat, people.PEOPLE_ADDRESS_FLAT_SQL),
     "people_quarantine": (people.people_quarantine, people.PEOPLE_QUARANTINE_SQL),
     "people_nth_usd_amount": (people.people_nth_usd_amount, people.PEOPLE_NTH_USD_AMOUNT_SQL),
+    "people_declared_vs_inferred": (people.people_declared_vs_inferred, people.PEOPLE_DECLARED_VS_INFERRED_SQL),
+    "keyed_unknown_keys": (keyed.keyed_unknown_keys, keyed.KEYED_UNKNOWN_KEYS_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
 
