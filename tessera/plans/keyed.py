@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.json import is_json_object, leaf_pairs, sample_schema
+from tessera.plans.people import leaf_pairs_sql
 from tessera.sources.landing import feed_lines, non_blank
 from tessera.sources.tables import read_table
 
@@ -95,3 +96,6 @@ u2 AS (SELECT i.rid, i.parent || '.' || i.k2 AS key_path FROM inner_keys i
 SELECT key_path, count(*) AS lines FROM (SELECT DISTINCT rid, key_path FROM (SELECT * FROM u1 UNION ALL SELECT * FROM u2))
 GROUP BY key_path
 """
+
+
+KEYED_ATTR_PAIRS_SQL = leaf_pairs_sql("keyed")

@@ -230,3 +230,36 @@ SELECT coalesce(d.column_name, i.column_name) AS column_name,
 FROM declared d FULL OUTER JOIN inferred i ON d.column_name = i.column_name
 WHERE d.column_name IS NULL OR i.column_name IS NULL
 """
+
+
+def leaf_pairs_sql(folder: str) -> str:
+    """DuckDB text for one-level flattening of the JSON object lines under ``folder``."""
+    return f"""
+WITH lines AS (
+  SELECT path, unnest(string_split(CASE WHEN ends_with(content, chr(10)) THEN content[1:-2] ELSE content END, chr(10))) AS line,
+         generate_subscripts(string_split(CASE WHEN ends_with(content, chr(10)) THEN content[1:-2] ELSE content END, chr(10)), 1)::INT AS line_no
+  FROM landing_files WHERE starts_with(path, '{folder}/') AND content <> ''),
+o AS (SELECT path, line_no, line::JSON AS j FROM lines
+      WHERE CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END),
+top AS (SELECT path, line_no, j, unnest(json_keys(j)) AS k, generate_subscripts(json_keys(j), 1) AS i FROM o),
+vals AS (SELECT *, json_extract(j, '$."' || replace(k, '"', '\\"') || '"') AS v FROM top),
+nested AS (SELECT path, line_no, i, v, unnest(json_keys(v)) AS k2 FROM vals WHERE json_type(v) = 'OBJECT'),
+nv AS (SELECT *, json_extract(v, '$."' || replace(k2, '"', '\\"') || '"') AS v2 FROM nested),
+pairs AS (
+  SELECT path, line_no, i, k AS key, json_extract_string(v, '$') AS value FROM vals WHERE json_type(v) = 'VARCHAR'
+  UNION ALL
+  SELECT path, line_no, i, k2 AS key,
+         CASE WHEN json_type(v2) = 'VARCHAR' THEN json_extract_string(v2, '$')
+              WHEN json_type(v2) = 'NULL' THEN 'null'
+              WHEN json_type(v2) IN ('OBJECT', 'ARRAY') THEN ''
+              ELSE v2::VARCHAR END FROM nv),
+dup AS (
+  SELECT DISTINCT path, line_no FROM top GROUP BY path, line_no, k HAVING count(*) > 1
+  UNION SELECT DISTINCT path, line_no FROM nested GROUP BY path, line_no, i, k2 HAVING count(*) > 1)
+SELECT path, line_no, key, arg_max(value, i) AS value FROM pairs
+WHERE (path, line_no) NOT IN (SELECT (path, line_no) FROM dup)
+GROUP BY path, line_no, key
+"""
+
+
+PEOPLE_LEAF_PAIRS_SQL = leaf_pairs_sql("people")
