@@ -263,3 +263,22 @@ GROUP BY path, line_no, key
 
 
 PEOPLE_LEAF_PAIRS_SQL = leaf_pairs_sql("people")
+
+
+PEOPLE_SCHEMA_INFERENCE_SQL = f"""
+WITH RECURSIVE {_PEOPLE_LINES_SQL},
+st AS (
+  SELECT json_group_structure(line::JSON) AS s FROM lines
+  WHERE trim(line) <> '' AND CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END),
+walk(field, v) AS (
+  SELECT k, json_extract(s, '$."' || k || '"') FROM st, unnest(json_keys(s)) AS t(k)
+  UNION ALL
+  SELECT field || '.' || k2, json_extract(v, '$."' || k2 || '"') FROM walk, unnest(json_keys(v)) AS t(k2)
+  WHERE json_type(v) = 'OBJECT')
+SELECT field, CASE json_extract_string(v, '$') WHEN 'BIGINT' THEN 'bigint' WHEN 'UBIGINT' THEN 'bigint'
+                   WHEN 'DOUBLE' THEN 'double' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'string' END AS data_type
+FROM walk WHERE json_type(v) <> 'OBJECT'
+UNION ALL
+SELECT '_corrupt_record', 'string' WHERE EXISTS (
+  SELECT 1 FROM lines WHERE trim(line) <> '' AND NOT (CASE WHEN json_valid(line) THEN json_type(line::JSON) = 'OBJECT' ELSE false END))
+"""

@@ -58,6 +58,7 @@ CASES = {
     "people_declared_vs_inferred": (people.people_declared_vs_inferred, people.PEOPLE_DECLARED_VS_INFERRED_SQL),
     "keyed_unknown_keys": (keyed.keyed_unknown_keys, keyed.KEYED_UNKNOWN_KEYS_SQL),
     "people_leaf_pairs": (people.people_leaf_pairs, people.PEOPLE_LEAF_PAIRS_SQL),
+    "people_schema_inference": (people.people_schema_inference, people.PEOPLE_SCHEMA_INFERENCE_SQL),
     "keyed_attr_pairs": (keyed.keyed_attr_pairs, keyed.KEYED_ATTR_PAIRS_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
