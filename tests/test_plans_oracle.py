@@ -11,7 +11,8 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import activities, catalog, contacts, currencies, keyed, landing, ledger, people, places, versions
+from tessera.plans import (activities, catalog, contacts, currencies, employees, keyed, landing, ledger, people,
+                           places, versions)
 
 CASES = {
     "place_hierarchy_flatten": (places.place_hierarchy_flatten, places.PLACE_HIERARCHY_FLATTEN_SQL),
@@ -59,6 +60,8 @@ CASES = {
     "keyed_unknown_keys": (keyed.keyed_unknown_keys, keyed.KEYED_UNKNOWN_KEYS_SQL),
     "people_leaf_pairs": (people.people_leaf_pairs, people.PEOPLE_LEAF_PAIRS_SQL),
     "people_schema_inference": (people.people_schema_inference, people.PEOPLE_SCHEMA_INFERENCE_SQL),
+    "employee_csv_by_spec": (employees.employee_csv_by_spec, employees.EMPLOYEE_CSV_BY_SPEC_SQL),
+    "employee_field_rejects": (employees.employee_field_rejects, employees.EMPLOYEE_FIELD_REJECTS_SQL),
     "keyed_attr_pairs": (keyed.keyed_attr_pairs, keyed.KEYED_ATTR_PAIRS_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
