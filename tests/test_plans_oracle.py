@@ -62,6 +62,7 @@ CASES = {
     "people_schema_inference": (people.people_schema_inference, people.PEOPLE_SCHEMA_INFERENCE_SQL),
     "employee_csv_by_spec": (employees.employee_csv_by_spec, employees.EMPLOYEE_CSV_BY_SPEC_SQL),
     "employee_field_rejects": (employees.employee_field_rejects, employees.EMPLOYEE_FIELD_REJECTS_SQL),
+    "employee_rejected_lines": (employees.employee_rejected_lines, employees.EMPLOYEE_REJECTED_LINES_SQL),
     "keyed_attr_pairs": (keyed.keyed_attr_pairs, keyed.KEYED_ATTR_PAIRS_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
