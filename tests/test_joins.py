@@ -65,3 +65,30 @@ def test_hierarchy_jobs_with_forced_hot_key_split(spark, test_data_dir, monkeypa
         want = collections.Counter(tuple(r) for r in con.execute(sql).fetchall())
         assert got == want
     assert found
+
+
+def test_currency_lists_with_forced_hot_groups(spark, test_data_dir, monkeypatch):
+    import os
+
+    import duckdb
+
+    from tessera.operators import grouping
+    from tessera.operators.joins import hot_keys as detect
+    from tessera.plans import currencies
+
+    found = []
+
+    def eager(df, key, share=0.001, **_):
+        keys = detect(df, key, share=0.002, fraction=1.0, min_sample=100)
+        found.extend(keys)
+        return keys
+
+    monkeypatch.setattr(grouping, "reads_little", lambda df, **_: False)
+    monkeypatch.setattr(grouping, "hot_keys", eager)
+    folder = os.path.join(test_data_dir, "sf0.01")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW account_currencies AS SELECT * FROM read_parquet('{folder}/account_currencies.parquet')")
+    got = {r.acc: [list(x) for x in r.ccy_lists] for r in currencies.account_currency_lists(spark, folder).collect()}
+    want = {a: [list(x) for x in lists] for a, lists in con.execute(currencies.ACCOUNT_CURRENCY_LISTS_SQL).fetchall()}
+    assert got == want
+    assert found
