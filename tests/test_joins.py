@@ -92,3 +92,23 @@ def test_currency_lists_with_forced_hot_groups(spark, test_data_dir, monkeypatch
     want = {a: [list(x) for x in lists] for a, lists in con.execute(currencies.ACCOUNT_CURRENCY_LISTS_SQL).fetchall()}
     assert got == want
     assert found
+
+
+def test_credit_units_with_small_pieces_match_sql(spark, test_data_dir):
+    import os
+
+    import duckdb
+
+    from tessera.operators.generators import explode_range
+    from tessera.plans import ledger
+    from tessera.sources.tables import read_table
+
+    folder = os.path.join(test_data_dir, "odd")
+    led = read_table(spark, folder, "ledger_entries").select(*ledger.LEDGER_COLUMNS)
+    got = collections.Counter(tuple(r) for r in explode_range(led, "credit", chunk=37).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW ledger_entries AS SELECT * FROM read_parquet('{folder}/ledger_entries.parquet')")
+    want = collections.Counter(tuple(r) for r in con.execute(ledger.CREDIT_UNITS_SQL).fetchall())
+    norm = lambda c: collections.Counter({tuple("nan" if isinstance(v, float) and v != v else v for v in k): n
+                                          for k, n in c.items()})
+    assert norm(got) == norm(want)
