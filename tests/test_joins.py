@@ -112,3 +112,20 @@ def test_credit_units_with_small_pieces_match_sql(spark, test_data_dir):
     norm = lambda c: collections.Counter({tuple("nan" if isinstance(v, float) and v != v else v for v in k): n
                                           for k, n in c.items()})
     assert norm(got) == norm(want)
+
+
+def test_dense_index_with_many_partitions_matches_sql(spark, test_data_dir):
+    import os
+
+    import duckdb
+
+    from tessera.operators.ordering import dense_index
+    from tessera.plans import currencies
+    from tessera.sources.tables import read_table
+
+    folder = os.path.join(test_data_dir, "sf0.01")
+    loads = read_table(spark, folder, "account_currencies").select("load_seq").repartition(5)
+    got = sorted(tuple(r) for r in dense_index(loads, ["load_seq"], rows_per_bucket=300).collect())
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW account_currencies AS SELECT * FROM read_parquet('{folder}/account_currencies.parquet')")
+    assert got == sorted(tuple(r) for r in con.execute(currencies.ACCOUNT_DENSE_INDEX_SQL).fetchall())
