@@ -1,4 +1,4 @@
-"""Hot-key split joins give the plain join's rows, whatever the skew."""
+"""Skew-safe paths (hot-key joins, hot-group sorting, spread range expansion, many-partition positions) give the plain results."""
 
 from __future__ import annotations
 
