@@ -56,14 +56,21 @@ class KeyedStore:
                 .repartition(self.buckets, "_bucket"))
 
         def merge_partition(batches):
+            # Self-contained (no references to this module), so that Spark ships the
+            # function by value and executors need not have the package installed.
             import uuid
+            from urllib.parse import urlparse
 
             import pandas as pd
             import pyarrow as pa
             import pyarrow.fs as pafs
             import pyarrow.parquet as pq
 
-            fs, base = _filesystem(root)
+            parsed = urlparse(root)
+            if parsed.scheme in ("", "file"):
+                fs, base = pafs.LocalFileSystem(), parsed.path or root
+            else:
+                fs, base = pafs.FileSystem.from_uri(root)
             fs.create_dir(base, recursive=True)
             tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
             if not tables:
