@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     edges is an ordinary skewed join key.  Each round is written to the shared
     folder.  Edges with a null end are ignored; a loop gives a node of its own.
     """
-    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna().distinct()
+    pairs = persist_table(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna().distinct(), "links")
     loops = pairs.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
     links = persist_table(pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
     after = signature(links)
