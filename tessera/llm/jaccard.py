@@ -38,15 +38,15 @@ class Similarity:
 
     def shared(self, size: int) -> int:
         """How many n-grams two linked sets share among their heads (if the smaller has this size)."""
-        return max(1, size // 10)
+        return max(1, size // 20)
 
     def head(self, size: int) -> int:
         """Linked sets share ``shared`` n-grams among this many first ones, in any order common to all sets."""
         return size - self.overlap(size) + self.shared(size)
 
-    def rare(self, size: int) -> int:
-        """Linked sets share at least one n-gram among this many rarest ones of their heads."""
-        return self.head(size) - self.shared(self.overlap(size)) + 1
+    def spare(self, size: int) -> int:
+        """Linked sets still share an n-gram when each leaves out this many of its head."""
+        return self.shared(self.overlap(size)) - 1
 
 
 def shingle_sets(texts: pa.Array, words: int):
@@ -59,8 +59,8 @@ def shingle_sets(texts: pa.Array, words: int):
 
 
 def outlines(docs: DataFrame, like: Similarity) -> DataFrame:
-    """``(id, n, print, rare, head)``: each set's size, a 128-bit fingerprint and its head."""
-    @arrow_udf("struct<n bigint, print binary, rare bigint, head array<bigint>>")
+    """``(row, id, n, print, spare, head)``: a number for each row, its set's size, a 128-bit fingerprint and the head."""
+    @arrow_udf("struct<n bigint, print binary, spare bigint, head array<bigint>>")
     def outline(texts: pa.Array) -> pa.Array:
         sets = list(shingle_sets(texts, like.words))
         heads = [s[:like.head(len(s))] for s in sets]
@@ -68,27 +68,28 @@ def outlines(docs: DataFrame, like: Similarity) -> DataFrame:
         return pa.StructArray.from_arrays(
             [pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-             pa.array([like.rare(len(s)) for s in sets], pa.int64()),
+             pa.array([like.spare(len(s)) for s in sets], pa.int64()),
              pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int64), *heads])))],
-            ["n", "print", "rare", "head"])
+            ["n", "print", "spare", "head"])
 
-    return docs.select("id", outline("text").alias("o")).select("id", "o.*")
+    return docs.select("id", outline("text").alias("o")).select(F.monotonically_increasing_id().alias("row"), "id", "o.*")
 
 
 def families(sets: DataFrame) -> DataFrame:
     """``(node, component)`` for the sets that may have a partner; links never leave a component.
 
-    An n-gram is the rarer, the fewer heads hold it.  Only n-grams that another
-    set's head also holds are followed up; a set whose rarest n-grams are all its
-    own has no partner.
+    ``sets`` has ``(id, head, spare)``, one row per distinct set.  An n-gram is
+    the rarer, the fewer heads hold it.  Only n-grams that another head also holds
+    are followed up, and of these each set leaves out its ``spare`` most frequent
+    ones; a set with no more than that has no partner.
     """
-    heads = sets.select("id", "rare", F.size("head").alias("size"), F.explode("head").alias("gram"))
-    common = heads.groupBy("gram").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    own = Window.partitionBy("id")
-    rarest = (heads.join(common, "gram")
-              .withColumn("place", F.row_number().over(own.orderBy("holders", "gram")) + F.col("size") - F.count(F.lit(1)).over(own))
-              .where("place <= rare").select("id", "gram"))
-    rarest = persist_table(rarest, "rarest")
+    heads = sets.select("id", F.explode("head").alias("gram"))
+    common = heads.groupBy("gram").agg(F.count("id").alias("holders")).where("holders > 1")
+    shared = (heads.join(common, "gram").groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams")).join(sets.select("id", "spare"), "id"))
+    rarest = persist_table(shared.where(F.size("grams") > F.col("spare"))
+                           .select("id", F.explode(F.slice("grams", F.lit(1), F.size("grams") - F.col("spare"))).alias("g"))
+                           .select("id", "g.gram"), "rarest")
     hubs = rarest.groupBy("gram").agg(F.min("id").alias("hub"))
     return connected_components(rarest.join(hubs, "gram").where("id <> hub").select("id", "hub").distinct(), "id", "hub")
 
@@ -178,8 +179,9 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sets = persist_table(outlines(texts, like), "outlines")
-    equal = sets.where("n > 0").groupBy("print").agg(F.min("id").alias("first"))
-    single = sets.join(equal.select(F.col("first").alias("id"), "print"), ["id", "print"], "left_semi").dropDuplicates(["id", "print"])
+    equal = (sets.where("n > 0 and id is not null").groupBy("print").agg(F.min(F.struct("id", "row")).alias("one"))
+             .select("print", F.col("one.id").alias("first"), "one.row"))
+    single = sets.join(equal.select("row"), "row", "left_semi")
     near = persist_table(families(single).withColumnRenamed("node", "id").join(single.select("id", "n"), "id"), "families")
     weight = near.groupBy("component").agg(F.ceil(F.sum("n") / block_grams).cast("int").alias("blocks"))
 
@@ -189,7 +191,7 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
 
     placed = (near.join(weight, "component").dropDuplicates(["id"])
               .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .join(texts.where("id is not null"), "id")
+              .hint("merge").join(texts.where("id is not null"), "id")  # both sides grow with the corpus
               .select("id", "component", "block", "blocks", whole_set("text").alias("grams")))
     meetings = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
                 .select("id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "grams"))
