@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.ngrams import DIMS, labelled_sample, presence
+from tessera.llm.ngrams import DIMS, dense, labelled_sample, presence
 
 UNDETERMINED = "und"
 
@@ -40,13 +40,15 @@ def fit_language(docs: DataFrame, rows: int = 8_000, landmarks: int = 256, ridge
     languages = sorted(set(marks))
     if not languages:
         return LanguageModel([UNDETERMINED], np.zeros((DIMS, 1), np.float32), np.zeros((1, 1), np.float32))
-    unit = found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True, dtype=np.float32), 1))
-    picked = unit[np.random.default_rng(11).permutation(len(unit))[:landmarks]].T.astype(np.float32)
-    kernel = (unit.astype(np.float32) @ picked).astype(np.float64)
+    picked = dense([found[i] for i in np.random.default_rng(11).permutation(len(found))[:landmarks]])
+    picked = (picked / np.sqrt(np.maximum(picked.sum(axis=1, keepdims=True), 1))).T
+    model = LanguageModel(languages, picked, np.eye(picked.shape[1], dtype=np.float32))
+    kernel = np.concatenate([model.values(dense(found[i:i + 256])) for i in range(0, len(found), 256)]).astype(np.float64)
     target = np.array([[1.0 if mark == language else -1.0 for language in languages] for mark in marks])
     among = picked.T.astype(np.float64) @ picked
-    weights = np.linalg.solve(kernel.T @ kernel + ridge * len(unit) * (among + 1e-6 * np.eye(len(among))), kernel.T @ target)
-    return LanguageModel(languages, picked, weights.astype(np.float32))
+    weights = np.linalg.solve(kernel.T @ kernel + ridge * len(found) * (among + 1e-6 * np.eye(len(among))), kernel.T @ target)
+    model.weights = weights.astype(np.float32)
+    return model
 
 
 def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_out: str = "lang_pred",

@@ -50,17 +50,21 @@ def presence(texts: pa.Array, sizes: tuple[int, ...] = SIZES, rows: int = 64) ->
 
 
 @arrow_udf(BinaryType())
-def packed_presence(texts: pa.Array) -> pa.Array:
-    """The presence row of each text, eight n-grams to a byte."""
-    return pa.array([row.tobytes() for found in presence(texts) for row in np.packbits(found > 0, axis=1)], pa.binary())
+def present_columns(texts: pa.Array) -> pa.Array:
+    """The columns that are 1 in each text's presence row, as 16-bit numbers."""
+    return pa.array([np.flatnonzero(row).astype("<u2").tobytes() for found in presence(texts) for row in found], pa.binary())
 
 
-def unpack(rows: list[bytes]) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(b"".join(rows), np.uint8).reshape(len(rows), -1), axis=1)
+def dense(rows: list[np.ndarray]) -> np.ndarray:
+    """Presence rows given by their columns, as a matrix."""
+    out = np.zeros((len(rows), DIMS), np.float32)
+    for row, columns in zip(out, rows, strict=True):
+        row[columns] = 1
+    return out
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, id_col: str, text_col: str, label_col: str) -> tuple[np.ndarray, list]:
-    """Presence matrix and labels of at most ``rows`` labelled documents, chosen by a hash of the id.
+def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, id_col: str, text_col: str, label_col: str) -> tuple[list[np.ndarray], list]:
+    """Presence rows (by their columns) and labels of at most ``rows`` labelled documents, chosen by a hash of the id.
 
     The chosen ids are few enough to broadcast, so only their texts are processed.
     Rows without an id, text or label are not used.
@@ -68,6 +72,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int, id_col: str,
     chosen = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label")).dropna()
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
     taught = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).dropna()
-              .join(F.broadcast(chosen), "_id").select("_id", "_label", packed_presence("_text").alias("_row"))
+              .join(F.broadcast(chosen), "_id").select("_id", "_label", present_columns("_text").alias("_row"))
               .toArrow().sort_by("_id"))
-    return unpack(taught["_row"].to_pylist()) if len(taught) else np.zeros((0, DIMS), np.uint8), taught["_label"].to_pylist()
+    return [np.frombuffer(row.as_py(), "<u2") for row in taught["_row"]], taught["_label"].to_pylist()

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.functions import arrow_udf
 
-from tessera.llm.ngrams import DIMS, labelled_sample, presence
+from tessera.llm.ngrams import DIMS, dense, labelled_sample, presence
 
 
 @dataclass
@@ -28,25 +28,28 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.margins(rows) + self.shift, -30, 30)))
 
 
-def fit_hinge(rows: np.ndarray, signs: np.ndarray, cost: float, epochs: int, seed: int = 7) -> QualityModel:
+def count(rows: list[np.ndarray]) -> np.ndarray:
+    return sum((np.bincount(row, minlength=DIMS) for row in rows), np.zeros(DIMS))
+
+
+def fit_hinge(rows: list[np.ndarray], signs: np.ndarray, cost: float, epochs: int, seed: int = 7) -> QualityModel:
     """Scale indicators by the classes' log-count ratio and fit a linear L2-regularised hinge-loss model.
 
     Dual coordinate descent: each step solves for one row's multiplier exactly
     and corrects the weights by that row.
     """
-    good, bad = 1 + rows[signs > 0].sum(axis=0, dtype=np.float64), 1 + rows[signs < 0].sum(axis=0, dtype=np.float64)
+    good, bad = (1 + count([row for row, sign in zip(rows, signs, strict=True) if sign == side]) for side in (1, -1))
     ratio = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    active = [np.flatnonzero(row) for row in rows]
-    values = [ratio[a] / np.sqrt(max(len(a), 1)) for a in active]
+    values = [ratio[row] / np.sqrt(max(len(row), 1)) for row in rows]
     norms = np.array([v @ v + 1 for v in values])
-    weights, bias, alpha = np.zeros(rows.shape[1]), 0.0, np.zeros(len(rows))
+    weights, bias, alpha = np.zeros(DIMS), 0.0, np.zeros(len(rows))
     random = np.random.default_rng(seed)
     for _ in range(epochs):
         for i in random.permutation(len(rows)):
-            gradient = signs[i] * (values[i] @ weights[active[i]] + bias) - 1
+            gradient = signs[i] * (values[i] @ weights[rows[i]] + bias) - 1
             new = min(max(alpha[i] - gradient / norms[i], 0.0), cost)
             if step := (new - alpha[i]) * signs[i]:
-                weights[active[i]] += step * values[i]
+                weights[rows[i]] += step * values[i]
                 bias += step
                 alpha[i] = new
     return QualityModel((weights * ratio).astype(np.float32), bias)
@@ -66,8 +69,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = 12_000, cost: fl
     if len(set(signs[held])) < 2 or len(set(signs[~held])) < 2:
         share = (np.sum(signs > 0) + 1) / (len(signs) + 2)
         return QualityModel(np.zeros(DIMS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
-    model = fit_hinge(found[~held], signs[~held], cost, epochs)
-    margins, target = model.margins(found[held].astype(np.float32)), (signs[held] > 0).astype(float)
+    model = fit_hinge([found[i] for i in np.flatnonzero(~held)], signs[~held], cost, epochs)
+    margins = np.concatenate([model.margins(dense([found[i]])) for i in np.flatnonzero(held)])
+    target = (signs[held] > 0).astype(float)
     x, line = np.stack([margins, np.ones_like(margins)]), np.array([1.0, 0.0])
     for _ in range(50):  # Newton steps of a logistic fit
         p = 1 / (1 + np.exp(-np.clip(line @ x, -30, 30)))
