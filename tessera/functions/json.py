@@ -9,42 +9,50 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_json_object(text) -> Column:
-    """True when ``text`` parses as one JSON object (repeated keys allowed), else false.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
-    Uses Spark's JSON reader in permissive mode: a broken text, a scalar, an
-    array or ``null`` lands in the corrupt-record field.
+def is_valid_json(text) -> Column:
+    """True when the whole of ``text`` is one valid JSON value; repeated keys are allowed.
+
+    The text is read as the first of two array elements.  Anything left over
+    before, inside or after it gives another array or none.  The second element
+    is a checksum, which a text cannot contain by accident.
     """
-    probe = F.from_json(_col(text), T.StructType([T.StructField(_CORRUPT, T.StringType())]),
-                        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return F.coalesce(probe.isNotNull() & probe[_CORRUPT].isNull(), F.lit(False))
+    t = _col(text)
+    mark = F.xxhash64(t).cast("string")
+    pair = F.from_json(F.concat(F.lit("["), t, F.lit(',"'), mark, F.lit('"]')), "array<string>", _STRICT)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, 1) == mark), F.lit(False))
+
+
+def is_json_object(text) -> Column:
+    """True when ``text`` is one valid JSON object (repeated keys allowed) and nothing else."""
+    return F.coalesce(_col(text).rlike(r"\A[ \t\r\n]*\{"), F.lit(False)) & is_valid_json(text)
 
 
 def is_json_array(text) -> Column:
-    """True when ``text`` parses as a JSON array."""
-    return F.coalesce(F.from_json(_col(text), "array<string>").isNotNull(), F.lit(False))
+    """True when ``text`` is one valid JSON array and nothing else."""
+    return F.coalesce(_col(text).rlike(r"\A[ \t\r\n]*\["), F.lit(False)) & is_valid_json(text)
 
 
-def is_valid_json(text) -> Column:
-    """True when ``text`` is any valid JSON value (object, array or scalar)."""
-    t = _col(text)
-    return (F.try_parse_json(t).isNotNull() | is_json_array(t) | is_json_object(t))
+def quote_numbers(text) -> Column:
+    """Valid JSON text with every number put in quotes, so that parsing keeps it as written (``12.50``, ``1e3``)."""
+    between = r'(?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+'
+    return F.regexp_replace(_col(text), rf"(?s)\G({between})(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
 
 
-def _value_text(v: Column) -> Column:
-    """Text of a nested JSON value: strings as they are, ``null`` as 'null', containers as ''."""
+def _value_text(v: Column, written: Column) -> Column:
+    """Text of a nested JSON value: strings as they are, ``null`` as 'null', containers as '', others as ``written``."""
     kind = F.schema_of_variant(v)
     return (F.when(kind == "STRING", F.variant_get(v, "$", "string"))
             .when(kind == "VOID", F.lit("null"))
             .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.lit(""))
-            .otherwise(F.to_json(v)))
+            .otherwise(written))
 
 
 def leaf_pairs(text) -> Column:
@@ -64,7 +72,8 @@ def leaf_pairs(text) -> Column:
     """
     t = _col(text)
     v = F.try_parse_json(t)
-    valid = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+    valid = v.isNotNull() & is_json_object(t)
+    written = F.from_json(quote_numbers(t), "map<string,string>")
     entries = F.map_entries(F.from_json(t, "map<string,variant>"))
     pair = "struct<key:string,npos:int,value:string>"
 
@@ -72,16 +81,15 @@ def leaf_pairs(text) -> Column:
         kind = F.schema_of_variant(e["value"])
         top = F.array(F.struct(e["key"].alias("key"), (-i).alias("npos"),
                                F.variant_get(e["value"], "$", "string").alias("value")))
+        texts = F.from_json(F.try_element_at(written, e["key"]), "map<string,string>")
         children = F.transform(
             F.map_entries(F.variant_get(e["value"], "$", "map<string,variant>")),
-            lambda c: F.struct(c["key"].alias("key"), (-i).alias("npos"), _value_text(c["value"]).alias("value")))
+            lambda c: F.struct(c["key"].alias("key"), (-i).alias("npos"), _value_text(c["value"], F.try_element_at(texts, c["key"])).alias("value")))
         return (F.when(kind == "STRING", top).when(kind.startswith("OBJECT"), children)
                 .otherwise(F.array().cast(f"array<{pair}>")))
 
     ranked = F.array_sort(F.flatten(F.transform(entries, per_entry)))
-    winners = F.aggregate(
-        ranked, F.array().cast(f"array<{pair}>"),
-        lambda acc, x: F.when(F.try_element_at(acc, F.lit(-1))["key"] == x["key"], acc).otherwise(F.array_append(acc, x)))
+    winners = F.filter(ranked, lambda x, i: (i == 0) | (F.get(ranked, i - 1)["key"] != x["key"]))
     out = F.transform(winners, lambda x: F.struct(x["key"].alias("key"), x["value"].alias("value")))
     return F.when(valid, out)
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.operators.joins import hot_keys, reads_little
 
 
 def _cols(x) -> list:
@@ -24,25 +23,22 @@ def _cols(x) -> list:
     return list(x)
 
 
-MAX_PIVOT_VALUES = 10_000
-
-
 def pivot_first(df: DataFrame, keys, pivot_col: str, value_col: str, values=None, order_by=None,
-                skip_null_values: bool = True) -> DataFrame:
+                skip_null_values: bool = True, max_values: int = 10_000) -> DataFrame:
     """One row per key and one column per pivot value holding that cell's first value.
 
     "First" is the smallest ``order_by`` (ties broken by the smaller value);
     rows with a NULL value are skipped when ``skip_null_values``.  ``values``
     names the output columns and avoids a job to discover them; without it the
-    distinct pivot values (at most ``MAX_PIVOT_VALUES``) are found first, in
+    distinct pivot values (more than ``max_values`` are an error) are found first, in
     sorted order.  Rows whose pivot value is not listed only make their key
     appear.  Without ``order_by`` a cell holds some non-NULL value of the cell,
     not a repeatable one.
     """
     if values is None:
-        found = (df.select(pivot_col).distinct().orderBy(pivot_col).limit(MAX_PIVOT_VALUES + 1).collect())
-        if len(found) > MAX_PIVOT_VALUES:
-            raise ValueError(f"more than {MAX_PIVOT_VALUES} pivot values; pass values explicitly")
+        found = (df.select(pivot_col).distinct().orderBy(pivot_col).limit(max_values + 1).collect())
+        if len(found) > max_values:
+            raise ValueError(f"more than {max_values} pivot values; pass values explicitly")
         values = [r[0] for r in found]
     order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
     aggs = []
@@ -63,7 +59,7 @@ def ordered_collect(df: DataFrame, keys, item: Column, order_col: str, out: str,
     """Per key, ``array_sort`` of the non-NULL ``item`` structs (which start with the order fields).
 
     A key holding a large share of the rows would be sorted by one task.  For
-    such hot keys (sampled, or given as ``hot``; single key column and
+    such hot keys (given as ``hot``; single key column and
     numeric ``order_col`` only) the rows are cut into ``chunks`` ranges of the
     order column and each range is sorted by its own task; the key's final
     value is then the ranges' sorted pieces concatenated in range order, so
@@ -71,8 +67,6 @@ def ordered_collect(df: DataFrame, keys, item: Column, order_col: str, out: str,
     """
     keys = _cols(keys)
     numeric = isinstance(df.schema[order_col].dataType, T.NumericType) and len(keys) == 1 and isinstance(keys[0], str)
-    if hot is None:
-        hot = hot_keys(df, keys[0]) if numeric and not reads_little(df) else []
     if not hot or not numeric:
         return df.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias(out))
     lo, hi = df.where(F.col(keys[0]).isin(hot)).agg(F.min(order_col), F.max(order_col)).first()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.paths import nonempty_segments, path_segment_count, trim_trailing
-from tessera.operators.joins import hot_split_join
+from tessera.operators.joins import spread_join
 from tessera.sources.tables import persist_table
 
 
@@ -23,12 +23,11 @@ def parent_lookup(nodes: DataFrame, id_col: str = "node_id", parent_col: str = "
 
     Every row of ``nodes`` is kept, once per parent row with a matching id (so
     repeated parent rows repeat the child).  Only ``(id, label)`` of the parent
-    side is shuffled.  A parent holding a large share of the children is a
-    hot key on the child side; its few parent rows are broadcast to the
-    children instead (see :func:`hot_split_join`).
+    side is shuffled; nodes without a parent id skip the join (see
+    :func:`spread_join`).
     """
     parents = nodes.select(F.col(id_col).alias("_pid"), F.col(label_col).alias(out))
-    return hot_split_join(nodes, parents, parent_col, "_pid", "left").drop("_pid")
+    return spread_join(nodes, parents, parent_col, "_pid", "left").drop("_pid")
 
 
 def flatten_hierarchy(nodes: DataFrame, id_col: str = "node_id", parent_col: str = "parent_id",
@@ -65,15 +64,15 @@ def ancestors(nodes: DataFrame, id_col: str = "node_id", path_col: str = "path",
     ``ancestor_id`` is the segment as an integer (NULL if it is not one) and
     ``ancestor`` the name of each node row with that id (NULL if none).  A node
     without segments gives one row with both NULL.  Ancestors near the root
-    are hot join keys (every descendant names them), so their names are
-    broadcast to those rows (see :func:`hot_split_join`).
+    are hot join keys (every descendant names them), which Spark's adaptive
+    skew join splits; nodes without an ancestor skip the join.
     """
     exploded = nodes.select(
         F.col(id_col).alias("Id"), F.col(label_col).alias("name"), F.col(depth_col).alias("depth"),
         F.explode_outer(nonempty_segments(F.col(path_col))).alias("_seg"))
     exploded = exploded.withColumn("ancestor_id", F.col("_seg").try_cast("bigint")).drop("_seg")
     names = nodes.select(F.col(id_col).alias("_aid"), F.col(label_col).alias("ancestor"))
-    return (hot_split_join(exploded, names, "ancestor_id", "_aid", "left")
+    return (spread_join(exploded, names, "ancestor_id", "_aid", "left")
             .select("Id", "name", "ancestor_id", "ancestor", "depth"))
 
 
@@ -120,14 +119,13 @@ def resolve_chains(nodes: DataFrame, id_col: str = "node_id", parent_col: str =
     state = persist_table(state, "chains")
     total = state.count()
     max_rounds = int(math.log2(max(total, 2))) + 2
-    small = [] if total < 1_000_000 else None
     for _ in range(max_rounds):
         active = state.where(~F.col("done"))
         if active.limit(1).count() == 0:
             break
         look = state.select(F.col("x").alias("y"), F.col("p").alias("yp"), F.col("acc").alias("yacc"),
                             F.col("done").alias("ydone"), F.col("chain").alias("ychain"))
-        j = hot_split_join(active, look, "p", "y", "left", keys=small)
+        j = spread_join(active, look, "p", "y", "left")
         via = F.concat(F.col("yacc"), F.array(F.col("p")), F.col("acc"))
         missing = F.col("y").isNull()
         new_acc = F.when(~missing & ~F.col("ydone"), via).otherwise(F.col("acc"))
@@ -155,7 +153,7 @@ def root_of(nodes: DataFrame, id_col: str = "node_id", parent_col: str = "parent
         "node_id",
         F.when(F.col("chain").isNotNull(), F.coalesce(F.get(F.col("chain"), 0), F.col("node_id"))).alias("root_id"))
     names = nodes.select(F.col(id_col).alias("_rid"), F.col(label_col).alias("root_name")).dropDuplicates(["_rid"])
-    return (hot_split_join(roots, names, "root_id", "_rid", "left")
+    return (spread_join(roots, names, "root_id", "_rid", "left")
             .select("node_id", "root_id", "root_name"))
 
 

@@ -1,13 +1,4 @@
-"""Equi-joins that stay balanced when a few keys hold a large share of one side.
-
-A sample of the left side finds the hot keys (at most ``1/share`` of them).
-Left rows with a hot key are joined to the matching right rows through a
-broadcast (after checking how many right rows that is); all other rows take
-the ordinary shuffle join.  A hot key therefore never lands in one task,
-whatever share of the rows it holds.  Without a hot key, or when the hot
-keys' right rows are too many to broadcast, this is the plain join (where
-adaptive execution still splits skewed partitions).
-"""
+"""Equi-joins whose left side has many rows without a key."""
 
 from __future__ import annotations
 
@@ -15,77 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.001, fraction: float = 0.01, min_sample: int = 10_000,
-             seed: int = 17) -> list:
-    """Keys holding at least about ``share`` of ``df``'s rows, found from a ``fraction`` sample.
-
-    Returns ``[]`` when the sample has fewer than ``min_sample`` rows (the
-    input is too small to be skewed in a way that matters).
-    """
-    sample = df.select(F.col(key).alias("k")).sample(fraction=fraction, seed=seed).where(F.col("k").isNotNull())
-    counts = sample.groupBy("k").agg(F.count(F.lit(1)).alias("c"))
-    total = counts.agg(F.sum("c")).scalar()
-    rows = (counts.where(F.col("c") >= F.greatest(F.lit(10), F.lit(share) * total))
-            .withColumn("_n", total).orderBy(F.desc("c")).limit(int(1 / share)).collect())
-    if not rows or rows[0]["_n"] < min_sample:
-        return []
-    return [r["k"] for r in rows]
-
-
-def reads_little(df: DataFrame, max_bytes: int = 1 << 30, max_files: int = 1000) -> bool:
-    """True when ``df`` is computed from at most ``max_files`` files totalling at most ``max_bytes``.
-
-    Only file metadata is read, and only when there are few files; a plan
-    over many files, or one whose files cannot be inspected, counts as large.
-    """
-    from urllib.parse import urlparse
-
-    import pyarrow.fs as pafs
-
-    files = df.inputFiles()
-    if not files or len(files) > max_files:
-        return False
-    total = 0
-    try:
-        for f in files:
-            u = urlparse(f)
-            if u.scheme in ("", "file"):
-                fs, path = pafs.LocalFileSystem(), u.path
-            else:
-                fs, path = pafs.FileSystem.from_uri(f)
-            total += fs.get_file_info(path).size or 0
-            if total > max_bytes:
-                return False
-    except (OSError, ValueError, TypeError):
-        return False
-    return True
-
-
-def hot_split_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left",
-                   keys: list | None = None, share: float = 0.001, max_broadcast_rows: int = 2_000_000) -> DataFrame:
-    """``left.join(right, left[left_key] == right[right_key], how)`` with hot keys broadcast.
+def spread_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
+    """``left.join(right, left[left_key] == right[right_key], how)``, for ``how`` ``left`` or ``inner``.
 
-    ``how`` is ``inner`` or ``left``.  The key names must differ between the
-    two sides (rename one first).  ``keys`` overrides hot-key detection,
-    which is skipped for a probe side read from under a gigabyte of files
-    (a partition of that input cannot hold enough rows to stall a task).
+    Left rows without a key match nothing.  A shuffle join would still send them
+    all to one task, so they take a path of their own past the join.  Keys that
+    hold many rows are split by Spark's adaptive skew join.  The key names must
+    differ between the two sides (rename one first).
     """
     if how not in ("inner", "left"):
-        raise ValueError("hot_split_join supports inner and left joins")
+        raise ValueError("spread_join supports inner and left joins")
     if left_key == right_key:
         raise ValueError("give the two join keys different names")
-    if keys is None:
-        hot = [] if reads_little(left) else hot_keys(left, left_key, share)
-    else:
-        hot = list(keys)
-    cond = F.col(left_key) == F.col(right_key)
-    if not hot:
-        return left.join(right, cond, how)
-    hot_right = right.where(F.col(right_key).isin(hot))
-    if hot_right.count() > max_broadcast_rows:
-        return left.join(right, cond, how)
-    left_hot = F.coalesce(F.col(left_key).isin(hot), F.lit(False))
-    right_cold = right.where(~F.coalesce(F.col(right_key).isin(hot), F.lit(False)))
-    cold = left.where(~left_hot).join(right_cold, cond, how)
-    warm = left.where(left_hot).join(F.broadcast(hot_right), cond, how)
-    return cold.unionByName(warm)
+    matched = left.where(F.col(left_key).isNotNull()).join(right, F.col(left_key) == F.col(right_key), how)
+    if how == "inner":
+        return matched
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    return matched.unionByName(left.where(F.col(left_key).isNull()).select("*", *nothing))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hash_key
+from tessera.operators.components import connected_components
 from tessera.operators.grouping import pivot_first
 from tessera.operators.merge import new_latest_table
 from tessera.sources.tables import read_table
@@ -46,6 +47,46 @@ FROM contact_points GROUP BY company_id
 """
 
 
+def contact_channel_pivot_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First contact values per company over trimmed lower-case channel labels.
+
+    ``recovered_cells`` counts the cells that matching the labels exactly would leave empty.
+    """
+    clean = F.lower(F.trim("channel", F.lit(" ")))
+    given = F.col("value").isNotNull()
+    first = [F.min(F.when((clean == c) & given, F.struct("seen_at", "loaded_at", "value")))["value"].alias(c) for c in CHANNELS]
+    only_clean = [(F.max((clean == c) & given & (F.col("channel") != c)) & ~F.coalesce(F.max((F.col("channel") == c) & given), F.lit(False)))
+                  for c in CHANNELS]
+    recovered = sum((F.coalesce(cell.cast("int"), F.lit(0)) for cell in only_clean), F.lit(0))
+    return _contacts(spark, data_dir).groupBy("company_id").agg(*first, recovered.alias("recovered_cells"))
+
+
+CONTACT_CHANNEL_PIVOT_NORMALIZED_SQL = (
+    "WITH t AS (SELECT *, lower(trim(channel, ' ')) AS clean FROM contact_points WHERE true) SELECT company_id,\n"
+    + ",\n".join(f"min(struct_pack(s := seen_at, l := loaded_at, v := value)) FILTER (WHERE clean = '{c}' AND value IS NOT NULL).v AS {c}"
+                 for c in CHANNELS) + ",\n("
+    + " + ".join(f"(count(*) FILTER (WHERE clean = '{c}' AND value IS NOT NULL) > 0 AND count(*) FILTER (WHERE channel = '{c}' AND value IS NOT NULL) = 0)::INT"
+                 for c in CHANNELS) + ")::INT AS recovered_cells FROM t GROUP BY company_id")
+
+
+def company_email_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies connected by shared email addresses, each with its group's smallest id and size.
+
+    A company is linked to the smallest company with the same address, so an
+    address that very many share gives one link each, not one for each pair.
+    """
+    contacts = _contacts(spark, data_dir)
+    address = F.lower(F.trim("value", F.lit(" ")))
+    emails = (contacts.where(F.lower(F.trim("channel", F.lit(" "))) == "email").select("company_id", address.alias("address"))
+              .where("address <> ''").distinct())
+    first = emails.groupBy("address").agg(F.min("company_id").alias("first"))
+    groups = connected_components(emails.join(first, "address").where("company_id <> first"), "company_id", "first")
+    members = (contacts.select("company_id").distinct().join(groups, F.col("company_id") == F.col("node"), "left")
+               .select("company_id", F.coalesce("component", "company_id").alias("group_id")))
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("companies"))
+    return members.join(sizes, "group_id").select("company_id", "group_id", "companies")
+
+
 def company_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per company: its activity record and its first-seen phone, email and web."""
     acts = (read_table(spark, data_dir, "company_activities")

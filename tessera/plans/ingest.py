@@ -11,15 +11,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.json import is_json_object, sample_schema
 from tessera.operators.schemas import spec_to_schema
 from tessera.plans.landing import feed_log_fields, load_posts
-from tessera.operators.ordering import zip_by_position
+from tessera.operators.ordering import row_id
 from tessera.sources.csvspec import parse_csv_line
-from tessera.sources.landing import feed_lines, non_blank, scan_whole_files
+from tessera.sources.landing import feed_files, feed_lines, non_blank, scan_whole_files
 from tessera.sources.tables import new_folder, read_table
 
 
@@ -48,21 +49,34 @@ def landing_tables(spark: SparkSession, landing: DataFrame, catalog: dict) -> di
         return lines.select("path", "line_no", parse_csv_line("line", employee_schema).alias("r")).select(
             "path", "line_no", "r.*")
 
-    def exports() -> DataFrame:
+    def exports() -> tuple[DataFrame, DataFrame]:
         names = feed_lines(landing, "exports/names").select("path", "line_no", F.col("line").alias("val1"))
         numbers = feed_lines(landing, "exports/numbers").select(
             F.col("path").alias("path2"), F.col("line_no").alias("line_no2"), F.col("line").alias("val2"))
-        return zip_by_position(names, numbers, ["path", "line_no"], ["path2", "line_no2"]).select("idx", "val1", "val2")
+        return row_id(names, "idx", ["path", "line_no"]), row_id(numbers, "idx", ["path2", "line_no2"])
+
+    def pairs() -> DataFrame:
+        names, numbers = exports()
+        return names.join(numbers, "idx").select("idx", "val1", "val2")
+
+    def unpaired() -> DataFrame:
+        names, numbers = exports()
+        return (names.join(numbers, "idx", "left_anti").select("path", "line_no", F.col("val1").alias("line"))
+                .unionByName(numbers.join(names, "idx", "left_anti")
+                             .select(F.col("path2").alias("path"), F.col("line_no2").alias("line_no"), F.col("val2").alias("line"))))
 
     return {
         "posts": lambda: load_posts(landing),
+        "posts_quarantine": lambda: feed_files(landing, "posts").where(F.coalesce(F.col("content") == "", F.lit(True))).select("path", "content"),
         "people": lambda: json_rows("people", people_schema, True),
         "people_quarantine": lambda: json_rows("people", people_schema, False),
         "keyed": lambda: json_rows("keyed", keyed_schema, True),
         "keyed_quarantine": lambda: json_rows("keyed", keyed_schema, False),
         "employees": employees,
-        "export_pairs": exports,
+        "export_pairs": pairs,
+        "export_unpaired": unpaired,
         "feed_lines": lambda: feed_log_fields(landing),
+        "feed_quarantine": lambda: feed_lines(landing, "feed").where(F.coalesce(F.size(F.split("line", " ", 4)) < 4, F.lit(True))),
     }
 
 
@@ -78,8 +92,10 @@ def ingest_landing(spark: SparkSession, landing: DataFrame, catalog: dict, out_r
     manifest = f"{out_root}/_manifest"
     try:
         done = {r["table"] for r in spark.read.parquet(manifest).select("table").collect()}
-    except Exception:
-        done = set()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        done = set()  # a first run
 
     def write(item) -> None:
         name, build = item
@@ -108,6 +124,8 @@ def ingest_folder(spark: SparkSession, folder: str, catalog: DataFrame, out_root
     """
     rows = catalog.select("dataset", "spec_json", "sample_json").collect()
     specs = {r["dataset"]: (r["spec_json"], r["sample_json"]) for r in rows}
-    prefix = folder if ":" in folder.split("/", 1)[0] else f"file:{folder}"
-    landing = scan_whole_files(spark, folder, root=prefix)
+    landing = scan_whole_files(spark, folder, root=folder)
+    known = F.split("path", "/")[0].isin("posts", "people", "employees", "keyed", "exports", "feed")
+    if landing.select("path").where(known).isEmpty() and not landing.select("path").isEmpty():
+        raise ValueError(f"no file under {folder} belongs to a known feed")
     return ingest_landing(spark, landing, specs, out_root)

@@ -38,7 +38,7 @@ def keyed_json_by_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read keyed lines with the sample's schema: unknown keys dropped, missing keys NULL, all leaves text."""
     schema = keyed_schema(spark, data_dir)
     lines = keyed_lines(spark, data_dir).where(non_blank("line"))
-    return lines.select(F.from_json("line", schema).alias("r")).select(
+    return lines.select(F.when(is_json_object("line"), F.from_json("line", schema)).alias("r")).select(
         *[F.col(f"r.{f}").alias(f) for f in schema.fieldNames()])
 
 

@@ -7,7 +7,7 @@ NULL, negative or very large; costs may be NULL, NaN, negative or beyond
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,6 +82,21 @@ FROM ledger_entries
 """
 
 
+def exact_total(whole: Column, part: Column) -> Column:
+    """``whole + part`` as ``decimal(38,18)``, NULL when it does not fit.
+
+    Whole units and fractions are summed apart, so a partial sum beyond the type
+    does no harm when the total fits.  The two are put together as text because
+    decimal addition would round the last digit.
+    """
+    units = whole.cast("decimal(38,0)") + F.floor(part).cast("decimal(28,0)")
+    rest = (part - F.floor(part)).cast("decimal(19,18)")
+    below = (units < 0) & (rest > 0)  # -3 + 0.25 is written as -(2 + 0.75)
+    size = F.when(below, -units - 1).otherwise(F.abs(units)).cast("decimal(38,0)").cast("string")
+    digits = F.substring(F.when(below, F.lit(1) - rest).otherwise(rest).cast("decimal(19,18)").cast("string"), 3, 18)
+    return F.concat(F.when(units < 0, F.lit("-")).otherwise(F.lit("")), size, F.lit("."), digits).try_cast("decimal(38,18)")
+
+
 def account_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact cost total per account over distinct entries, counting entries whose cost overflows.
 
@@ -89,10 +104,13 @@ def account_cost_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     for a hot account), then the per-account sums are combined map-side.
     """
     entries = costed_entries(_ledger(spark, data_dir)).dropDuplicates(["account_id", "entry_id"])
+    whole = F.floor("cost")
     return entries.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("entries"),
         F.count(F.when(F.col("cost").isNull(), 1)).alias("overflow_entries"),
-        F.coalesce(F.try_sum("cost"), F.lit(0).cast("decimal(38,18)")).cast("decimal(38,18)").alias("total"))
+        F.coalesce(F.sum(whole), F.lit(0)).alias("_whole"),
+        F.coalesce(F.sum((F.col("cost") - whole).cast("decimal(19,18)")), F.lit(0)).alias("_part"),
+    ).select("account_id", "entries", "overflow_entries", exact_total(F.col("_whole"), F.col("_part")).alias("total"))
 
 
 ACCOUNT_COST_TOTALS_SQL = """

@@ -13,8 +13,8 @@ from pyspark.sql import types as T
 
 from tessera.functions.json import is_json_object, leaf_fields, leaf_pairs
 from tessera.functions.text import USD_PATTERN, declared_names, regex_matches, regex_nth_match
-from tessera.operators.columns import typed_view
-from tessera.sources.jsonl import CORRUPT, infer_json_schema, parse_json_lines
+from tessera.operators.columns import RecordTypeError
+from tessera.sources.jsonl import CORRUPT, infer_json_schema
 from tessera.sources.landing import feed_lines, non_blank
 from tessera.sources.tables import new_folder, read_table
 
@@ -71,20 +71,21 @@ def people_nth_usd_amount(spark: SparkSession, data_dir: str, n: int = 2) -> Dat
     """Load people lines with an inferred schema, check the person type, and extract the n-th USD amount.
 
     The schema is inferred from all lines; loading stops with an error when
-    name, phone or address is missing from it.  Columns beyond the record type
-    are kept.  Broken lines are set aside in a quarantine folder.
+    name, phone or address is missing from it.  Broken lines are set aside in a
+    quarantine folder.
     """
     lines = people_lines(spark, data_dir).where(non_blank("line"))
-    schema = people_schema(lines)
-    parsed = lines.select("path", "line_no", "line", parse_json_lines("line", schema).alias("r"))
-    rows = parsed.select("path", "line_no", "line", "r.*")
-    typed_view(rows, PERSON)
-    broken = rows.where(F.col(CORRUPT).isNotNull()).select("path", "line_no", "line")
+    require_fields(people_schema(lines), PERSON)
+    broken = lines.where(~is_json_object("line")).select("path", "line_no", "line")
     broken.write.mode("errorifexists").parquet(new_folder(spark, "people-broken"))
-    good = rows.where(F.col(CORRUPT).isNull())
-    price = F.col("price").cast("string") if "price" in schema.fieldNames() else F.lit(None).cast("string")
-    return good.select(F.col("name").cast("string").alias("name"), F.col("phone").cast("string").alias("phone"),
-                       price.alias("price"), regex_nth_match(price, n).alias("priceInDollars"))
+    return _top_text(lines).select("t.name", "t.phone", "t.price", regex_nth_match(F.col("t.price"), n).alias("priceInDollars"))
+
+
+def require_fields(found: T.StructType, expected: T.StructType) -> None:
+    """Raise :class:`RecordTypeError` when a top-level field of the record type is missing from an inferred schema."""
+    missing = [name for name in expected.fieldNames() if name not in found.fieldNames()]
+    if missing:
+        raise RecordTypeError(f"missing fields: {', '.join(missing)}")
 
 
 def people_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +122,7 @@ def record_type_report(found: T.StructType, expected: T.StructType) -> list[tupl
 def people_record_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the inferred people schema against the person record type, field by field.
 
-    Typed use must stop when any field is ``missing``;
-    :func:`tessera.operators.columns.typed_view` raises in that case.
+    Typed use must stop when a field is ``missing``; :func:`require_fields` does so.
     """
     schema = people_schema(people_lines(spark, data_dir))
     return spark.createDataFrame(record_type_report(schema, PERSON),

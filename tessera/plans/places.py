@@ -208,3 +208,28 @@ m AS (
 SELECT parent_id, orphans, coalesce(m.c, 0)::BIGINT AS descendants
 FROM missing LEFT JOIN m ON m.seg = missing.parent_id::VARCHAR
 """
+
+
+LEVELS = ["country", "province", "city", "district", "neighbourhood"]
+
+
+def place_level_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per place with the name at each level of its parent chain, from the root down to itself.
+
+    All names are NULL when the chain loops or reaches a missing parent.
+    """
+    nodes = node_table(spark, data_dir)
+    chains = hierarchy.resolve_chains(nodes)
+    levels = chains.select("node_id", F.posexplode_outer(F.slice(F.concat("chain", F.array("node_id")), 1, len(LEVELS))).alias("level", "at"))
+    names = nodes.select(F.col("node_id").alias("id"), "name").dropDuplicates(["id"])
+    return (levels.join(names, F.col("at") == F.col("id"), "left").groupBy("node_id")
+            .agg(*[F.max(F.when(F.col("level") == i, F.col("name"))).alias(level) for i, level in enumerate(LEVELS)]))
+
+
+PLACE_LEVEL_NAMES_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT node_id, name, parent_id FROM (SELECT node_id, name, parent_id FROM areas UNION ALL SELECT node_id, name, parent_id FROM places)),
+down AS (SELECT node_id, [name] AS names FROM n WHERE parent_id = -1
+         UNION ALL SELECT n.node_id, list_append(d.names, n.name) FROM n JOIN down d ON n.parent_id = d.node_id)
+SELECT n.node_id, names[1] AS country, names[2] AS province, names[3] AS city, names[4] AS district, names[5] AS neighbourhood
+FROM (SELECT DISTINCT node_id FROM n) n LEFT JOIN down USING (node_id)
+"""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.json import is_json_object, sample_schema
-from tessera.sources.tables import new_folder
 
 CORRUPT = "_corrupt_record"
 
@@ -30,21 +31,62 @@ def scan_json_template(spark: SparkSession, path: str, sample: str) -> DataFrame
     return spark.read.schema(sample_schema(sample)).json(path)
 
 
+def field_kinds(lines: DataFrame, col: str = "line") -> DataFrame:
+    """The distinct ``(path, kind)`` of all values in JSON object lines; ``path`` is a JSON array of keys, 0 for elements."""
+    def find(batches):
+        # Self-contained, so that Spark ships the function by value.
+        import json
+
+        import pyarrow as pa
+
+        def walk(path, value, found):
+            kind = {str: "string", bool: "boolean", float: "double", type(None): "null", tuple: "object", list: "array"}.get(type(value))
+            if kind is None:
+                kind = "bigint" if -(2 ** 63) <= value < 2 ** 63 else "double" if abs(value) >= 10 ** 38 else "decimal"
+            found.add((json.dumps(path), kind))
+            for key, child in value if kind == "object" else [(0, v) for v in value] if kind == "array" else []:
+                walk([*path, key], child, found)
+
+        for batch in batches:
+            found = set()
+            for line in batch.column(0).to_pylist():
+                walk([], json.loads(line, object_pairs_hook=tuple, strict=False), found)
+            rows = sorted(found)
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["path", "kind"])
+
+    return lines.where(is_json_object(col)).select(col).mapInArrow(find, "path string, kind string").distinct()
+
+
+def merge_kinds(kinds: dict[tuple, set[str]], path: tuple = ()) -> T.DataType | None:
+    """The type that holds every value seen at ``path``; None for an object without fields."""
+    seen = kinds.get(path, set()) - {"null"}
+    below = [p for p in kinds if len(p) == len(path) + 1 and p[:-1] == path]
+    if seen == {"object"}:
+        fields = [T.StructField(p[-1], t) for p in sorted(below) if (t := merge_kinds(kinds, p)) is not None]
+        return T.StructType(fields) if fields else None
+    if seen == {"array"}:
+        return T.ArrayType(merge_kinds(kinds, (*path, 0)) or T.StringType())
+    if seen and seen <= {"bigint", "decimal", "double"}:
+        return T.DoubleType() if "double" in seen else T.DecimalType(38, 0) if "decimal" in seen else T.LongType()
+    return T.BooleanType() if seen == {"boolean"} else T.StringType()
+
+
 def infer_json_schema(lines: DataFrame, col: str = "line") -> T.StructType:
-    """The schema Spark's JSON reader infers from every line of ``lines[col]``.
+    """The nested schema of all JSON objects in ``lines[col]``, fields sorted by name.
 
-    The lines are written as text to a fresh folder of the shared dir and read
-    back with inference, so the inference is Spark's own and runs as a
-    distributed job over all lines.  Objects that repeat a key are left out
-    of the sample: Spark's inference rejects them, and which of the repeated
-    values counts is not defined anyway.
+    Every line counts, those that repeat a key included, and names that differ
+    only in case are different fields.  Mixed numbers and text give a string, and
+    so does a field that is always null.  ``_corrupt_record`` is added when some
+    line is not a JSON object.  The executors reduce the lines to distinct (path,
+    kind) pairs; only these are merged on the driver.
     """
-    spark = lines.sparkSession
-    path = new_folder(spark, "json-lines")
-    text = F.col(col).cast("string")
-    repeats_a_key = F.try_parse_json(text).isNull() & is_json_object(text)
-    lines.where(~repeats_a_key).select(text).write.text(path)
-    return spark.read.option("lineSep", "\n").json(path).schema
+    kinds: dict[tuple, set[str]] = {}
+    for path, kind in field_kinds(lines, col).collect():
+        kinds.setdefault(tuple(json.loads(path)), set()).add(kind)
+    schema = (kinds and merge_kinds(kinds)) or T.StructType([])
+    if lines.where(~is_json_object(col)).isEmpty():
+        return schema
+    return T.StructType(sorted(with_corrupt_field(schema).fields, key=lambda f: f.name))
 
 
 def with_corrupt_field(schema: T.StructType) -> T.StructType:

@@ -75,14 +75,15 @@ class KeyedStore:
             tables = [pa.Table.from_batches([b]) for b in batches if b.num_rows]
             if not tables:
                 return
-            new = pa.concat_tables(tables).to_pandas()
+            new = pa.concat_tables(tables).to_pandas(types_mapper=pd.ArrowDtype)
             for bucket, part in new.groupby("_bucket"):
                 target = f"{base}/bucket-{int(bucket):05d}.parquet"
                 part = part.drop(columns=["_bucket"])
+                part = part.sort_values(list(part.columns))  # of new rows with one key, the greatest stays
                 info = fs.get_file_info(target)
                 if info.type != pafs.FileType.NotFound:
                     with fs.open_input_file(target) as fh:
-                        old = pq.read_table(fh).to_pandas()
+                        old = pq.read_table(fh).to_pandas(types_mapper=pd.ArrowDtype)
                     part = pd.concat([old, part], ignore_index=True)
                 part = part.drop_duplicates(subset=[key], keep="last")
                 tmp = f"{base}/.tmp-{uuid.uuid4().hex}"

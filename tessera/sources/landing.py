@@ -8,6 +8,8 @@ reads such a folder into the same ``(path, content, arrived_at)`` shape as the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +28,9 @@ def scan_whole_files(spark: SparkSession, glob: str, root: str | None = None, re
     raw = F.col("_metadata.file_path")
     path = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
     if root is not None:
-        prefix = root.rstrip("/") + "/"
+        store = r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # file:/x, file:///x and hdfs://host/x all name /x
+        path = F.regexp_replace(path, store, "")
+        prefix = re.sub(store, "", root).rstrip("/") + "/"
         path = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
     return df.select(path.alias("path"), F.col("value").alias("content"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, Row
 def sink_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON Lines into the folder ``path``; by default fail if it exists.
 
-    NULL fields are left out of each line, as Spark's JSON writer does.
+    NULL fields are left out of each line, as Spark's JSON writer does;
+    timestamps keep their microseconds.
     """
-    df.write.mode(mode).json(path)
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    df.write.mode(mode).option("timestampNTZFormat", exact).option("timestampFormat", f"{exact}XXX").json(path)
 
 
 def sink_csv_single(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite") -> None:

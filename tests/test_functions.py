@@ -91,7 +91,7 @@ def test_cast_decimal_costs_example(spark):
 
 
 def test_leaf_pairs_and_edges(spark):
-    # made-up documents, some deliberately broken
+    # example documents of the input format, some deliberately broken
     docs = [
         '{"name": "Alex", "phone": "2322321", "address": {"street": "Lincoln", "number": "65", "postcode": "1121LN"}}',
         '{"n":"A","i":5,"o":{"k":6,"d":{"q":1},"e":null,"n":"B"}}',

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from tessera.plans import employees, ingest, landing, people
+from tessera.sources.landing import feed_files, feed_lines
 from tessera.sources.tables import read_table
 
 
@@ -15,7 +16,11 @@ def test_ingest_tables_and_restart(spark, test_data_dir, tmp_dir):
     root = f"{tmp_dir}/ingest"
     first = {r.table: r.rows for r in ingest.ingest_landing(spark, lf, catalog, root).collect()}
     assert set(first) == {"posts", "people", "people_quarantine", "keyed", "keyed_quarantine", "employees",
-                          "export_pairs", "feed_lines"}
+                          "export_pairs", "feed_lines", "posts_quarantine", "export_unpaired", "feed_quarantine"}
+    lines = {feed: feed_lines(lf, feed).count() for feed in ("feed", "exports")}
+    assert first["feed_lines"] + first["feed_quarantine"] == lines["feed"]
+    assert 2 * first["export_pairs"] + first["export_unpaired"] == lines["exports"]
+    assert first["posts"] + first["posts_quarantine"] == feed_files(lf, "posts").count()
     assert first["posts"] == landing.post_files_load(spark, folder).count()
     assert first["people"] == people.people_address_flat(spark, folder).count()
     assert first["people_quarantine"] == people.people_quarantine(spark, folder).count()
@@ -37,9 +42,10 @@ def test_ingest_from_a_real_folder_matches_the_table(spark, test_data_dir, tmp_d
         with open(target, "w", encoding="utf-8", newline="") as fh:
             fh.write(r["content"])
     catalog = read_table(spark, folder, "dataset_catalog")
-    from_files = {r.table: r.rows for r in ingest.ingest_folder(spark, f"{tmp_dir}/landing", catalog,
+    from_files = {r.table: r.rows for r in ingest.ingest_folder(spark, f"file://{tmp_dir}/landing", catalog,
                                                                  f"{tmp_dir}/out-files").collect()}
     lf = read_table(spark, folder, "landing_files")
     from_table = {r.table: r.rows for r in ingest.ingest_landing(spark, lf, ingest._catalog(spark, folder),
                                                                   f"{tmp_dir}/out-table").collect()}
+    from_files.pop("posts_quarantine"), from_table.pop("posts_quarantine")  # Spark's text reader skips empty files
     assert from_files == from_table

@@ -57,4 +57,4 @@ def test_per_key_aggregates_combine_before_the_shuffle(spark, small):
     text = plan_text(contacts.contact_pivot_first(spark, small))
     assert "partial_min" in text
     text = plan_text(ledger.account_cost_totals(spark, small))
-    assert "partial_try_sum" in text
+    assert "partial_sum" in text

@@ -337,3 +337,42 @@ def test_people_schema_jobs(spark, folder):
     declared = {e.strip().split(" ")[0] for e in re.split(r",(?![^()]*\))", cat["declared_columns"]) if e.strip()}
     want = {(n, "declared_only") for n in declared - top} | {(n, "inferred_only") for n in top - declared}
     assert {tuple(r) for r in people.people_declared_vs_inferred(spark, folder).collect()} == want
+
+
+def test_companies_group_by_shared_addresses(spark, test_data_dir):
+    import os
+
+    from tessera.plans import contacts
+    from tessera.sources.tables import read_table
+
+    folder = os.path.join(test_data_dir, "sf0.001")
+    rows = read_table(spark, folder, "contact_points").select("company_id", "channel", "value").collect()
+    group, by_address = {r.company_id: r.company_id for r in rows}, {}
+    for r in rows:
+        if r.channel and r.channel.strip(" ").lower() == "email" and r.value and r.value.strip(" "):
+            by_address.setdefault(r.value.strip(" ").lower(), set()).add(r.company_id)
+    changed = True
+    while changed:
+        changed = False
+        for members in by_address.values():
+            low = min(group[m] for m in members)
+            changed |= any(group[m] != low for m in members)
+            group.update({m: low for m in members})
+    sizes = collections.Counter(group.values())
+    got = {tuple(r) for r in contacts.company_email_groups(spark, folder).collect()}
+    assert got == {(c, g, sizes[g]) for c, g in group.items()}
+
+
+def test_places_nested_json_values(spark, test_data_dir):
+    import os
+
+    from tessera.plans import places
+    from tessera.sources.tables import node_table
+
+    folder = os.path.join(test_data_dir, "odd")
+    want = {}
+    for r in node_table(spark, folder).select("parent_id", "node_id", "name").collect():
+        want.setdefault(r.parent_id, []).append((r.node_id, r.name))
+    order = lambda pairs: sorted(pairs, key=lambda p: (p[0], p[1] is None, p[1] or ""))
+    got = places.places_nested_json(spark, folder).collect()
+    assert {r[0]: order(tuple(c) for c in next(v for v in r if isinstance(v, list))) for r in got} == {k: order(v) for k, v in want.items()}

@@ -22,6 +22,9 @@ CASES = {
     "place_subtree_sizes": (places.place_subtree_sizes, places.PLACE_SUBTREE_SIZES_SQL),
     "place_root_country": (places.place_root_country, places.PLACE_ROOT_COUNTRY_SQL),
     "place_orphans": (places.place_orphans, places.PLACE_ORPHANS_SQL),
+    "place_level_names": (places.place_level_names, places.PLACE_LEVEL_NAMES_SQL),
+    "contact_channel_pivot_normalized": (contacts.contact_channel_pivot_normalized, contacts.CONTACT_CHANNEL_PIVOT_NORMALIZED_SQL),
+    "version_report_redeliveries": (versions.version_report_redeliveries, versions.VERSION_REPORT_REDELIVERIES_SQL),
     "place_path_repair": (places.place_path_repair, places.PLACE_PATH_REPAIR_SQL),
     "catalog_spec_check": (catalog.catalog_spec_check, catalog.CATALOG_SPEC_CHECK_SQL),
     "company_heavy_contacts_approx": (contacts.company_heavy_contacts_approx, contacts.COMPANY_HEAVY_CONTACTS_APPROX_SQL),

@@ -1,4 +1,4 @@
-"""Skew-safe paths (hot-key joins, hot-group sorting, spread range expansion, many-partition positions) give the plain results."""
+"""Skew-safe paths (joins with null keys, hot-group sorting, spread range expansion, many-partition positions) give the plain results."""
 
 from __future__ import annotations
 
@@ -6,92 +6,35 @@ import collections
 
 from pyspark.sql import functions as F
 
-from tessera.operators.joins import hot_keys, hot_split_join
+from tessera.operators.joins import spread_join
 
 
-def test_detects_a_key_holding_a_third_of_the_rows(spark):
-    df = spark.range(300_000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"))
-    assert hot_keys(df, "k", share=0.001, fraction=0.1, min_sample=1000) == [7]
-    assert hot_keys(df, "k", share=0.001, fraction=0.1, min_sample=10**9) == []
-
-
-def test_split_join_equals_plain_join(spark):
+def test_spread_join_equals_plain_join(spark):
     left = spark.createDataFrame([(i, 1 if i % 3 == 0 else (None if i % 7 == 0 else i % 11)) for i in range(400)],
                                  "id int, k int")
-    right = spark.createDataFrame([(k, f"n{k}") for k in range(0, 11, 2)] + [(1, "one"), (1, "uno")],
+    right = spark.createDataFrame([(k, f"n{k}") for k in range(0, 11, 2)] + [(1, "one"), (1, "uno"), (None, "none")],
                                   "rk int, name string")
     for how in ("left", "inner"):
         plain = collections.Counter(tuple(r) for r in left.join(right, F.col("k") == F.col("rk"), how).collect())
-        for keys in ([1], [1, 4, 99], None):
-            got = collections.Counter(tuple(r) for r in hot_split_join(left, right, "k", "rk", how, keys=keys).collect())
-            assert got == plain
-
-
-def test_small_file_inputs_skip_detection(spark, tmp_dir):
-    from tessera.operators.joins import reads_little
-
-    spark.range(1000).write.parquet(f"{tmp_dir}/t")
-    df = spark.read.parquet(f"{tmp_dir}/t")
-    assert reads_little(df)
-    assert not reads_little(df, max_bytes=10)
-    assert not reads_little(spark.range(10))
+        assert collections.Counter(tuple(r) for r in spread_join(left, right, "k", "rk", how).collect()) == plain
 
 
-def test_hierarchy_jobs_with_forced_hot_key_split(spark, test_data_dir, monkeypatch):
+def test_hot_groups_sorted_in_pieces_match_sql(spark, test_data_dir):
     import os
 
     import duckdb
 
-    from tessera.operators import joins
-    from tessera.plans import places
-
-    detect = joins.hot_keys
-    found = []
-
-    def eager(df, key, share=0.001, **_):
-        keys = detect(df, key, share=0.01, fraction=1.0, min_sample=100)
-        found.extend(keys)
-        return keys
-
-    monkeypatch.setattr(joins, "reads_little", lambda df, **_: False)
-    monkeypatch.setattr(joins, "hot_keys", eager)
-    folder = os.path.join(test_data_dir, "sf0.01")
-    con = duckdb.connect()
-    for t in ("areas", "places"):
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    for job, sql in ((places.place_ancestors, places.PLACE_ANCESTORS_SQL),
-                     (places.place_hierarchy_flatten, places.PLACE_HIERARCHY_FLATTEN_SQL)):
-        got = collections.Counter(tuple(r) for r in job(spark, folder).collect())
-        want = collections.Counter(tuple(r) for r in con.execute(sql).fetchall())
-        assert got == want
-    assert found
-
-
-def test_currency_lists_with_forced_hot_groups(spark, test_data_dir, monkeypatch):
-    import os
-
-    import duckdb
-
-    from tessera.operators import grouping
-    from tessera.operators.joins import hot_keys as detect
+    from tessera.operators.grouping import group_collect
     from tessera.plans import currencies
+    from tessera.sources.tables import read_table
 
-    found = []
-
-    def eager(df, key, share=0.001, **_):
-        keys = detect(df, key, share=0.002, fraction=1.0, min_sample=100)
-        found.extend(keys)
-        return keys
-
-    monkeypatch.setattr(grouping, "reads_little", lambda df, **_: False)
-    monkeypatch.setattr(grouping, "hot_keys", eager)
     folder = os.path.join(test_data_dir, "sf0.01")
+    loads = read_table(spark, folder, "account_currencies")
+    hot = [r.acc for r in loads.groupBy("acc").count().orderBy(F.desc("count")).limit(5).collect()]
     con = duckdb.connect()
     con.execute(f"CREATE VIEW account_currencies AS SELECT * FROM read_parquet('{folder}/account_currencies.parquet')")
-    got = {r.acc: [list(x) for x in r.ccy_lists] for r in currencies.account_currency_lists(spark, folder).collect()}
-    want = {a: [list(x) for x in lists] for a, lists in con.execute(currencies.ACCOUNT_CURRENCY_LISTS_SQL).fetchall()}
-    assert got == want
-    assert found
+    got = {r.acc: [list(x) for x in r.lists] for r in group_collect(loads, ["acc"], "ccy", ["load_seq"], "lists", hot).collect()}
+    assert got == {a: [list(x) for x in lists] for a, lists in con.execute(currencies.ACCOUNT_CURRENCY_LISTS_SQL).fetchall()}
 
 
 def test_credit_units_with_small_pieces_match_sql(spark, test_data_dir):

@@ -34,7 +34,7 @@ def write(path: str, text: str) -> str:
 
 
 def test_scan_csv_spec_employee_example(spark, tmp_dir):
-    # made-up employee rows; the last two are deliberately malformed
+    # example rows of the input format; the last two are deliberately malformed
     write(f"{tmp_dir}/emp/employee.csv",
           "1211,3500.0,null,marketing\n1212,3000.0,2016.12.08,IT\n1213,4000.0,2017.10.20,HR\n"
           "1214,3000.0,2017.10.20,finance\nx12,n/a,2016-12-08,\"\"\n1215,,2016.1.8\n")
@@ -47,7 +47,7 @@ def test_scan_csv_spec_employee_example(spark, tmp_dir):
 
 
 def test_scan_json_template_and_inferred(spark, tmp_dir):
-    # made-up records; the last line is deliberately broken
+    # example records of the input format; the last line is deliberately broken
     lines = ['{"key1":"val1","key2":"source1","key3":{"key3_k1":"key3_v1","key3_k2":"key3_v2","key3_k3":"key3_v3"}}',
              '{"key1":"val2","key2":"source2","key3":{"key3_k1":"key3_v12","key3_k2":"key3_v22","key3_k3":"key3_v32"},'
              '"extra":1}',
