@@ -106,25 +106,26 @@ def resolve_chains(nodes: DataFrame, id_col: str = "node_id", parent_col: str =
     between ``p`` and itself.  A round joins every unresolved node with the
     state of its pointer and jumps to the pointer's pointer, so a chain of
     length ``L`` resolves in about ``log2(L)`` rounds.  A chain that passes an
-    id twice loops.  Each round's state is written to the shared folder, which
-    cuts the lineage.
+    id twice loops.  Each round writes the nodes that were still unresolved to the
+    shared folder, which cuts the lineage; resolved ones are not written again.
     """
     base = nodes.select(F.col(id_col).alias("x"), F.col(parent_col).alias("p")).dropDuplicates(["x"])
-    state = base.select(
+    is_root = F.coalesce(F.col("p") == root_parent, F.lit(False))
+    state = persist_table(base.select(
         "x", "p",
         F.array().cast("array<bigint>").alias("acc"),
-        (F.col("p") == root_parent).alias("done"),
-        F.when(F.col("p") == root_parent, F.array().cast("array<bigint>")).alias("chain"),
-    )
-    state = persist_table(state, "chains")
+        is_root.alias("done"),
+        F.when(is_root, F.array().cast("array<bigint>")).alias("chain"),
+    ), "chains")
     total = state.count()
     max_rounds = int(math.log2(max(total, 2))) + 2
+    finished, active = state.where("done"), state.where("not done")
     for _ in range(max_rounds):
-        active = state.where(~F.col("done"))
-        if active.limit(1).count() == 0:
+        if active.isEmpty():
             break
-        look = state.select(F.col("x").alias("y"), F.col("p").alias("yp"), F.col("acc").alias("yacc"),
-                            F.col("done").alias("ydone"), F.col("chain").alias("ychain"))
+        look = finished.unionByName(active).select(
+            F.col("x").alias("y"), F.col("p").alias("yp"), F.col("acc").alias("yacc"),
+            F.col("done").alias("ydone"), F.col("chain").alias("ychain"))
         j = spread_join(active, look, "p", "y", "left")
         via = F.concat(F.col("yacc"), F.array(F.col("p")), F.col("acc"))
         missing = F.col("y").isNull()
@@ -140,18 +141,40 @@ def resolve_chains(nodes: DataFrame, id_col: str = "node_id", parent_col: str =
                                          F.concat(F.col("ychain"), F.array(F.col("p")), F.col("acc"))))
              .alias("chain"),
         )
-        state = persist_table(state.where(F.col("done")).unionByName(stepped), "chains")
+        stepped = persist_table(stepped, "chains")
+        finished, active = finished.unionByName(stepped.where("done")), stepped.where("not done")
     unresolved_as_null = F.when(F.col("done"), F.col("chain"))
-    return state.select(F.col("x").alias("node_id"), unresolved_as_null.alias("chain"))
+    return finished.unionByName(active).select(F.col("x").alias("node_id"), unresolved_as_null.alias("chain"))
+
+
+def resolve_roots(nodes: DataFrame, id_col: str = "node_id", parent_col: str = "parent_id",
+                  root_parent: int = -1) -> DataFrame:
+    """``(node_id, root_id)`` for every distinct node id; NULL when the chain reaches a missing parent or loops.
+
+    Pointer jumping as in :func:`resolve_chains`, but a node carries one pointer
+    and no list.  As long as some unresolved chain ends, the node nearest to its
+    end is resolved in the next round; so once a round resolves none, all that
+    are left loop.
+    """
+    base = nodes.select(F.col(id_col).alias("x"), F.col(parent_col).alias("p")).dropDuplicates(["x"])
+    is_root = F.coalesce(F.col("p") == root_parent, F.lit(False))
+    state = persist_table(base.select("x", F.when(is_root, F.col("x")).otherwise(F.col("p")).alias("p"), is_root.alias("done")), "roots")
+    finished, active = state.where("done"), state.where("not done")
+    while not active.isEmpty():
+        look = finished.unionByName(active).select(F.col("x").alias("y"), F.col("p").alias("yp"), F.col("done").alias("ydone"))
+        stepped = persist_table(spread_join(active, look, "p", "y", "left").select(
+            "x", F.col("yp").alias("p"), F.coalesce("ydone", F.lit(True)).alias("done")), "roots")
+        resolved, active = stepped.where("done"), stepped.where("not done")
+        if resolved.isEmpty():
+            break
+        finished = finished.unionByName(resolved)
+    return finished.unionByName(active).select(F.col("x").alias("node_id"), F.when(F.col("done"), F.col("p")).alias("root_id"))
 
 
 def root_of(nodes: DataFrame, id_col: str = "node_id", parent_col: str = "parent_id",
             label_col: str = "name", root_parent: int = -1) -> DataFrame:
     """``(node_id, root_id, root_name)``: the root reached by parent links (a root is its own)."""
-    chains = resolve_chains(nodes, id_col, parent_col, root_parent)
-    roots = chains.select(
-        "node_id",
-        F.when(F.col("chain").isNotNull(), F.coalesce(F.get(F.col("chain"), 0), F.col("node_id"))).alias("root_id"))
+    roots = resolve_roots(nodes, id_col, parent_col, root_parent)
     names = nodes.select(F.col(id_col).alias("_rid"), F.col(label_col).alias("root_name")).dropDuplicates(["_rid"])
     return (spread_join(roots, names, "root_id", "_rid", "left")
             .select("node_id", "root_id", "root_name"))
