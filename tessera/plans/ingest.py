@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json import is_json_object, sample_schema
 from tessera.operators.schemas import spec_to_schema
+from tessera.plans.employees import checked_lines
 from tessera.plans.landing import feed_log_fields, load_posts
 from tessera.operators.ordering import row_id
-from tessera.sources.csvspec import parse_csv_line
 from tessera.sources.landing import feed_files, feed_lines, non_blank, scan_whole_files
 from tessera.sources.tables import new_folder, read_table
 
@@ -44,10 +44,11 @@ def landing_tables(spark: SparkSession, landing: DataFrame, catalog: dict) -> di
                 "path", "line_no", "r.*")
         return lines.where(~good)
 
-    def employees() -> DataFrame:
-        lines = feed_lines(landing, "employees").where(non_blank("line"))
-        return lines.select("path", "line_no", parse_csv_line("line", employee_schema).alias("r")).select(
-            "path", "line_no", "r.*")
+    def employees(ok: bool) -> DataFrame:
+        lines = checked_lines(feed_lines(landing, "employees").where(non_blank("line")), employee_schema)
+        if ok:
+            return lines.where(F.size("rejected") == 0).select("path", "line_no", "typed.*")
+        return lines.where(F.size("rejected") > 0).select("path", "line_no", "line", "rejected")
 
     def exports() -> tuple[DataFrame, DataFrame]:
         names = feed_lines(landing, "exports/names").select("path", "line_no", F.col("line").alias("val1"))
@@ -72,7 +73,8 @@ def landing_tables(spark: SparkSession, landing: DataFrame, catalog: dict) -> di
         "people_quarantine": lambda: json_rows("people", people_schema, False),
         "keyed": lambda: json_rows("keyed", keyed_schema, True),
         "keyed_quarantine": lambda: json_rows("keyed", keyed_schema, False),
-        "employees": employees,
+        "employees": lambda: employees(True),
+        "employees_quarantine": lambda: employees(False),
         "export_pairs": pairs,
         "export_unpaired": unpaired,
         "feed_lines": lambda: feed_log_fields(landing),

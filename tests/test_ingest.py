@@ -16,7 +16,8 @@ def test_ingest_tables_and_restart(spark, test_data_dir, tmp_dir):
     root = f"{tmp_dir}/ingest"
     first = {r.table: r.rows for r in ingest.ingest_landing(spark, lf, catalog, root).collect()}
     assert set(first) == {"posts", "people", "people_quarantine", "keyed", "keyed_quarantine", "employees",
-                          "export_pairs", "feed_lines", "posts_quarantine", "export_unpaired", "feed_quarantine"}
+                          "employees_quarantine", "export_pairs", "feed_lines", "posts_quarantine", "export_unpaired",
+                          "feed_quarantine"}
     lines = {feed: feed_lines(lf, feed).count() for feed in ("feed", "exports")}
     assert first["feed_lines"] + first["feed_quarantine"] == lines["feed"]
     assert 2 * first["export_pairs"] + first["export_unpaired"] == lines["exports"]
@@ -24,7 +25,10 @@ def test_ingest_tables_and_restart(spark, test_data_dir, tmp_dir):
     assert first["posts"] == landing.post_files_load(spark, folder).count()
     assert first["people"] == people.people_address_flat(spark, folder).count()
     assert first["people_quarantine"] == people.people_quarantine(spark, folder).count()
-    assert first["employees"] == employees.employee_csv_by_spec(spark, folder).count()
+    assert first["employees"] + first["employees_quarantine"] == employees.employee_csv_by_spec(spark, folder).count()
+    rejected = employees.employee_rejected_lines(spark, folder)
+    assert first["employees_quarantine"] == rejected.count() > 0
+    assert spark.read.parquet(f"{root}/employees_quarantine").exceptAll(rejected).isEmpty()
     assert first["export_pairs"] == landing.export_positional_pairs(spark, folder).count()
     stamps = {f: os.path.getmtime(f"{root}/{f}") for f in first}
     again = ingest.ingest_landing(spark, lf, catalog, root).collect()
