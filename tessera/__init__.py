@@ -4,7 +4,7 @@ The library reads landing folders of text files (whole files, JSON Lines,
 headerless CSV typed by a column spec), flattens arrays, JSON objects and
 place hierarchies, pivots, nests and merges grouped values, extracts tokens
 and regex matches, builds hashed keys, pairs tables by row position, compares
-column lists, and writes files, keyed stores and checkpointed streams.
+column lists, and writes files, upsert tables and checkpointed streams.
 
 Layout:
 

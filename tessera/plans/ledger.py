@@ -15,8 +15,8 @@ from tessera.functions.numbers import cast_decimal
 from tessera.functions.text import hash_key
 from tessera.operators.columns import fill_numeric_nulls, preview, rename_positional, typed_view
 from tessera.operators.generators import explode_range
-from tessera.sources.keyed_store import KeyedStore
-from tessera.sources.tables import new_folder, read_table
+from tessera.operators.merge import LatestTable, new_latest_table
+from tessera.sources.tables import read_table
 
 LEDGER_COLUMNS = ["entry_id", "account_id", "entry_date", "credit", "cost", "memo"]
 
@@ -140,15 +140,22 @@ def hashed_entries(ledger: DataFrame) -> DataFrame:
     return renamed.withColumn("db_id", hash_key("id", "date"))
 
 
+def upsert_entries(table: LatestTable, ledger: DataFrame) -> DataFrame:
+    """Merge the entries that have a key into ``table`` and return its content.
+
+    Should two entries share a key, the one with the greatest id, then date, stays.
+    """
+    rows = hashed_entries(ledger)
+    return table.upsert(rows.where(F.col("db_id").isNotNull())).select(*rows.columns)
+
+
 def ledger_hash_key_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key every entry by ``sha256(id || date)`` and upsert it, partition by partition, into a keyed store.
+    """Key every entry by ``sha256(id || date)`` and upsert it into a table keyed on that hash.
 
-    Returns the store's content: one row per distinct non-NULL key.
+    Returns the table's content: one row per distinct non-NULL key.  Each task
+    writes its share of the keys, and a retried task replaces its own file.
     """
-    store = KeyedStore(spark, new_folder(spark, "ledger-store"), key="db_id")
-    rows = hashed_entries(_ledger(spark, data_dir))
-    store.upsert(rows)
-    return store.read(rows.schema)
+    return upsert_entries(new_latest_table(spark, "ledger-store", "db_id", ["id", "date"]), _ledger(spark, data_dir))
 
 
 LEDGER_HASH_KEY_UPSERT_SQL = """

@@ -9,9 +9,10 @@ import os
 
 from pyspark.sql import functions as F
 
+from tessera.operators.merge import LatestTable
+from tessera.plans.ledger import upsert_entries
 from tessera.sources.csvspec import scan_csv_spec
 from tessera.sources.jsonl import scan_json_inferred, scan_json_template
-from tessera.sources.keyed_store import KeyedStore
 from tessera.sources.landing import feed_lines, scan_whole_files
 from tessera.sources.sinks import sink_csv_single, sink_json, sink_partitions
 from tessera.sources.tables import new_folder, shared_dir
@@ -109,16 +110,22 @@ def test_sink_partitions_writes_each_partition_once(spark, tmp_dir):
     assert ids == list(range(100))
 
 
-def test_keyed_store_upsert_is_idempotent(spark, tmp_dir):
-    store = KeyedStore(spark, f"{tmp_dir}/store", key="k", buckets=4)
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1), (None, 3)], "k string, v int")
-    store.upsert(rows.repartition(3))
-    store.upsert(rows.repartition(2))
-    assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 2)]
-    reopened = KeyedStore(spark, f"{tmp_dir}/store", key="k", buckets=99)
-    assert reopened.buckets == 4
-    reopened.upsert(spark.createDataFrame([("b", 5), ("c", 6)], "k string, v int"))
-    assert sorted(tuple(r) for r in store.read().collect()) == [("a", 1), ("b", 5), ("c", 6)]
+def test_ledger_upsert_is_idempotent_and_can_be_reopened(spark, tmp_dir):
+    def entries(*rows):
+        return spark.createDataFrame(rows, "entry_id bigint, entry_date string")
+
+    def upsert(rows):
+        table = LatestTable(spark, f"{tmp_dir}/store", "db_id", ["id", "date"])
+        return sorted((r.id, r.date) for r in upsert_entries(table, rows).collect())
+
+    big = 9007199254740993  # not a double
+    rows = entries((big, "2025-01-01"), (2, "x"), (2, "x"), (3, None))
+    assert upsert(rows.repartition(3)) == [(2, "x"), (big, "2025-01-01")]
+    assert upsert(rows.repartition(2)) == [(2, "x"), (big, "2025-01-01")]
+    assert upsert(entries((2, "x"), (4, "y"))) == [(2, "x"), (4, "y"), (big, "2025-01-01")]
+    # "11" + "x" and "1" + "1x" give the same key; the greater id stays in any order
+    for rows in [(11, "x"), (1, "1x")], [(1, "1x")]:
+        assert upsert(entries(*rows)) == [(2, "x"), (4, "y"), (11, "x"), (big, "2025-01-01")]
 
 
 def test_scratch_folders_live_under_the_checkpoint_dir(spark):
