@@ -1,8 +1,9 @@
 """Score texts with a log-bilinear language model over corpus-wide counts.
 
-The most frequent words are modelled one by one, given the two words before
-them; all other words form one class and share its probability by their
-frequency.  Everything the model learns from is counted over all training texts.
+Every word that occurs often enough to learn from has vectors of its own, so the
+vocabulary grows with the corpus.  The model predicts the class of a word from the
+two words before it, and then the word within its class, which keeps normalised
+scores cheap.  Rarer words share the probability of one entry by their frequency.
 """
 
 from __future__ import annotations
@@ -50,85 +51,182 @@ def find(table: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class Classes:
-    """Numbers for the most frequent words, from 1; 0 is any other word."""
+class Vocabulary:
+    """Numbers for the words with vectors of their own, from 1 by falling frequency; 0 is any other word.
 
-    table: np.ndarray
+    Words are cut into classes of neighbouring numbers with about equal sums of
+    the square roots of their counts, so that frequent words stand in small ones.
+    """
+
+    table: np.ndarray  # word hashes in order, also of words without vectors
     number: np.ndarray
-    size: int
     end: int
+    classes: np.ndarray  # of each number
+    first: np.ndarray  # number of each class, and the number after the last
+    in_class: np.ndarray  # share of each word in the occurrences of its class
+    shares: np.ndarray  # of each class in all occurrences
 
-    def codes(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """For each word, its class and those of the two words before it, as one number; texts begin after ends."""
-        at = find(self.table, words)
-        now = np.where(at >= 0, self.number[at], 0) if len(self.table) else np.zeros(len(words), np.int64)
+    def numbers(self, at: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word, given by its place in the table, the numbers of the two before it and its own; texts begin after ends."""
+        now = np.where(at >= 0, self.number[at], 0) if len(self.table) else np.zeros(len(at), np.int64)
         first, second = np.roll(now, 2), np.roll(now, 1)
         starts = bounds[:-1]
         first[starts], second[starts] = self.end, self.end
         first[(starts + 1)[starts + 1 < bounds[1:]]] = self.end
-        return (first * self.size + second) * self.size + now
+        return first, second, now
 
 
-def number_classes(words: np.ndarray, size: int) -> Classes:
-    """Number ``words`` in the given order."""
+def number_words(words: np.ndarray, counts: np.ndarray, least: int, others: int) -> Vocabulary:
+    """Number the ``words`` with ``least`` occurrences, given by falling ``counts``; ``others`` is how often all other words occur."""
     order = np.argsort(words)
-    end = np.flatnonzero(words == END.view(np.int64))
-    return Classes(words[order], order + 1, size, int(end[0]) + 1 if len(end) else 0)
+    counts = counts[counts >= least]
+    number = np.where(order < len(counts), order + 1, 0)
+    end = number[words[order] == END.view(np.int64)]
+    n_classes = int(np.ceil(np.sqrt(len(counts)) / 2))
+    heights = np.cumsum(np.sqrt(counts))
+    cut = np.minimum((heights - np.sqrt(counts)) / heights[-1:] * n_classes, n_classes - 1).astype(int) if len(counts) else []
+    classes = np.unique(np.concatenate([[-1], cut]), return_inverse=True)[1]
+    n = np.concatenate([[max(others, 0.5)], counts]).astype(float)
+    sums = np.bincount(classes, n)
+    return Vocabulary(words[order], number, int(end[0]) if len(end) else 0, classes, np.searchsorted(classes, np.arange(len(sums) + 1)),
+                      (n / sums[classes]).astype(np.float32), (sums / n.sum()).astype(np.float32))
 
 
-def fit_log_bilinear(counts: np.ndarray, dims: int = 16, noise: float = 8.0, steps: int = 120, rate: float = 0.1,
-                     seed: int = 3) -> np.ndarray:
-    """Log10 probabilities ``[class before last, last class, class]`` learned from trigram counts of that shape.
+class LogBilinear:
+    """Vectors of words two places before, one place before and at the predicted place, and of classes, in one table.
 
-    The score of a class is the product of its vector with a vector predicted
-    from the context, plus a bias.  Noise-contrastive estimation tells observed
-    classes from ``noise`` draws of the unigram distribution for each, in
-    expectation over all draws.  Normalising takes one more matrix product.
+    The two context vectors are added.  Their product with the vector of a class
+    says how much likelier the class is here than by frequency, and that with the
+    vector of a word how much likelier the word is within its class.  The first
+    element of a context is always 1, which gives classes and words a bias.
     """
-    size = counts.shape[2]
-    contexts = counts.sum(axis=2).ravel()
-    seen = np.flatnonzero(contexts)
-    total = max(contexts.sum(), 1)
-    unigram = (counts.sum(axis=(0, 1)) + 0.5) / (total + 0.5 * size)
-    before, last = np.divmod(seen, size)
-    observed = (counts.reshape(-1, size)[seen] / total).astype(np.float32)
-    drawn = (contexts[seen, None] / total * unigram * noise).astype(np.float32)
-    random = np.random.default_rng(seed)
-    weights = [random.normal(0, 0.1, (size, dims)).astype(np.float32) for _ in range(3)] + [np.log(unigram).astype(np.float32)]
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    shift = np.log(noise * unigram).astype(np.float32)
-    for step in range(1, steps + 1):
-        far, near, output, bias = weights
-        context = far[before] + near[last]
-        real = 1 / (1 + np.exp(-np.clip(context @ output.T + bias - shift, -30, 30)))
-        error = (observed + drawn) * real - observed
-        back = error @ output
-        slopes = [np.zeros_like(far), np.zeros_like(near), error.T @ context, error.sum(axis=0)]
-        np.add.at(slopes[0], before, back)
-        np.add.at(slopes[1], last, back)
-        for w, g, m, s in zip(weights, slopes, mean, square, strict=True):  # Adam
-            m += 0.1 * (g - m)
-            s += 0.01 * (g * g - s)
-            w -= rate * (1 - step / (steps + 1)) * m / (1 - 0.9 ** step) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-9)
-    far, near, output, bias = weights
-    scores = (far[:, None] + near).reshape(-1, dims) @ output.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return (scores / np.log(10)).reshape(counts.shape).astype(np.float32)
-
-
-def frequent(counts: DataFrame, most: int) -> pa.Table:
-    """At most ``most`` of the most frequent words: all that occur more often than some limit."""
+
+    def __init__(self, vocabulary: Vocabulary, dims: int = 16, seed: int = 3):
+        self.vocabulary, self.size = vocabulary, len(vocabulary.classes)
+        self.vectors = np.random.default_rng(seed).normal(0, 0.1, (3 * self.size + len(vocabulary.shares), dims)).astype(np.float32)
+        self.vectors[2 * self.size:, 0] = 0
+
+    def context(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
+        out = self.vectors.take(before, axis=0) + self.vectors.take(self.size + last, axis=0)
+        out[:, 0] = 1
+        return out
+
+    def log_chances(self, before: np.ndarray, last: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """Log10 probability of each word: that of its class times that of the word within the class."""
+        v, out = self.vocabulary, np.zeros(len(now))
+        kind = v.classes[now]
+        order = np.argsort(kind, kind="stable")
+        edges = np.searchsorted(kind[order], np.arange(len(v.shares) + 1))
+        context = self.context(before[order], last[order])
+
+        def add(rows: slice, vectors: np.ndarray, shares: np.ndarray, chosen: np.ndarray) -> None:
+            step = max(1, (1 << 18) // len(shares))
+            for at in range(rows.start, rows.stop, step):
+                part = slice(at, min(at + step, rows.stop))
+                scores = context[part] @ vectors.T
+                if scores.max() > 80 or scores.min() < -80:  # beyond what exp can take
+                    scores -= scores.max(axis=1, keepdims=True)
+                pick = chosen[part.start - rows.start:part.stop - rows.start]
+                own = scores[np.arange(len(pick)), pick] + np.log(shares[pick])
+                out[order[part]] += own - np.log(np.exp(scores, out=scores) @ shares)
+
+        add(slice(0, len(now)), self.vectors[3 * self.size:], v.shares, kind[order])
+        for k in np.flatnonzero((np.diff(edges) > 0) & (np.diff(v.first) > 1)):
+            words, rows = slice(v.first[k], v.first[k + 1]), slice(edges[k], edges[k + 1])
+            add(rows, self.vectors[2 * self.size:3 * self.size][words], v.in_class[words], now[order[rows]] - words.start)
+        return out / np.log(10)
+
+    def learn(self, before: np.ndarray, last: np.ndarray, now: np.ndarray, squares: np.ndarray, rate: float = 0.3) -> np.ndarray:
+        """One step of noise-contrastive estimation on places in random order; returns the rows changed, each as often as it was used.
+
+        Observed classes are told from those of other places, and observed words from
+        those at other places with the same class: draws by frequency.
+        """
+        kind = self.vocabulary.classes[now]
+        order = np.argsort(kind, kind="stable")
+        before, last, now, kind = before[order], last[order], now[order], kind[order]
+        context, mixed = self.context(before, last), np.argsort(order)
+        back, words = contrast(context, self.vectors.take(2 * self.size + now, axis=0), kind)
+        more, classes = contrast(context.take(mixed, axis=0), self.vectors.take(3 * self.size + kind[mixed], axis=0), np.zeros(len(now), np.int64))
+        back += more.take(order, axis=0)
+        back[:, 0] = 0
+        rows = np.concatenate([before, self.size + last, 2 * self.size + now, 3 * self.size + kind[mixed]])
+        order = np.argsort(rows)
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        slope = np.add.reduceat(np.concatenate([back, back, words, classes]).take(order, axis=0), first, axis=0)
+        changed = rows[first]
+        squares[changed] += slope * slope
+        self.vectors[changed] -= rate * slope / np.sqrt(squares[changed])
+        return rows
+
+
+def contrast(context: np.ndarray, target: np.ndarray, group: np.ndarray, tile: int = 8) -> tuple[np.ndarray, np.ndarray]:
+    """Slopes for contexts and targets when each target is told from the others of its group among ``tile`` neighbours."""
+    n, dims = context.shape
+    fill = -n % tile
+    context, target = (np.concatenate([x, np.zeros((fill, dims), x.dtype)]).reshape(-1, tile, dims) for x in (context, target))
+    group = np.concatenate([group, -1 - np.arange(fill)]).reshape(-1, tile)
+    same = group[:, :, None] == group[:, None, :]
+    noise = (same.sum(axis=2, dtype=np.float32) - 1)[:, :, None]
+    error = same / (1 + noise * np.exp(-np.clip(context @ target.transpose(0, 2, 1), -30, 30)))
+    error[:, np.arange(tile), np.arange(tile)] -= 1
+    return (error @ target).reshape(-1, dims)[:n], (error.transpose(0, 2, 1) @ context).reshape(-1, dims)[:n]
+
+
+def fit_log_bilinear(training: DataFrame, text_col: str, model: LogBilinear, batch: int, start_texts: int = 4000,
+                     enough: float = 50.0) -> None:
+    """Train ``model`` on all texts, in steps of ``batch`` words.
+
+    Every task goes through its own texts from the same start, and the changes of
+    each vector are joined: added up while the tasks have seen it seldom, averaged
+    once each has seen it more often than ``enough``.  A first round over a few
+    texts gives all tasks a common direction.
+    """
+    dims = model.vectors.shape[1]
+    names = [f"c{i}" for i in range(dims)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random, squares = np.random.default_rng(5), np.ones_like(model.vectors)
+        old, used = model.vectors, np.zeros(len(model.vectors), np.int64)
+        model.vectors = old.copy()
+        for texts in batches:
+            for part in tokens(texts.column(0)):
+                numbers = model.vocabulary.numbers(find(model.vocabulary.table, part[0]), part[1])
+                mixed = random.permutation(len(numbers[0]))
+                for some in np.array_split(mixed, -(-len(mixed) // batch)):
+                    used += np.bincount(model.learn(*(x[some] for x in numbers), squares), minlength=len(used))
+        rows = np.flatnonzero(used)
+        change = model.vectors[rows] - old[rows]
+        model.vectors = old
+        for at in range(0, len(rows), 1 << 16):
+            part = slice(at, at + (1 << 16))
+            yield pa.RecordBatch.from_arrays([pa.array(rows[part]), pa.array(used[rows[part]]), *(pa.array(x) for x in change[part].T.copy())],
+                                             ["at", "n", *names])
+
+    n, tasks = F.sum("n"), F.count(F.lit(1))
+    scale = (n / tasks + enough) * tasks / (n + enough) / n
+    for texts in (training.limit(start_texts), training):
+        changes = texts.select(text_col).mapInArrow(learn, f"at bigint, n bigint, {', '.join(f'{c} float' for c in names)}")
+        joined = changes.groupBy("at").agg(*((F.sum(F.col(c) * F.col("n")) * scale).cast("float").alias(c) for c in names)).toArrow()
+        vectors = model.vectors.copy()
+        for i, c in enumerate(names):
+            vectors[joined["at"].to_numpy(), i] += joined[c].to_numpy()
+        model.vectors = vectors
+
+
+def frequent(counts: DataFrame, most: int, least: int) -> pa.Table:
+    """All words that occur ``least`` times, and others by frequency as long as there are at most ``most`` in all."""
     limit, held = 0, 0
     for n, words in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
         held += words
         if held > most:
             limit = n
             break
-    return counts.where(F.col("n") > limit).toArrow()
+    return counts.where((F.col("n") > limit) | (F.col("n") >= least)).toArrow()
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", classes: int = 128,
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", own_vectors: int = 100,
                 table_words: int = 1 << 17, smoothing: float = 0.1) -> DataFrame:
     """One row per row of ``docs``: ``(<id_col>, n_tokens, n_known, train_tokens, base_score, score)``.
 
@@ -138,30 +236,32 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     Both cover the whole text.  A null text has only the end token, and with no
     training texts every word is unknown.
 
-    Counts of the ``table_words`` most frequent words go to every task; all other
-    words of the texts are joined with the corpus-wide counts.
+    Words that occur ``own_vectors`` times in the training texts have their own
+    vectors, about 200 bytes each, which go to every task.  So do the counts of
+    these and of the ``table_words`` most frequent words; all other words of the
+    texts are joined with the corpus-wide counts.
     """
     counts = persist_table(count_values(training, text_col, lambda words, _: words), "word-counts")
     n_train, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    top = frequent(counts, table_words).sort_by([("n", "descending"), ("value", "ascending")])
-    named = top["value"].to_numpy()[:classes - 1]
-    coded = number_classes(named, classes)
-    trigrams = count_values(training, text_col, coded.codes).toArrow()
-    seen = np.zeros(classes ** 3)
-    seen[trigrams["value"].to_numpy()] = trigrams["n"].to_numpy()
-    chance = fit_log_bilinear(seen.reshape((classes,) * 3)).ravel()
-    rest = np.log10(n_train - top["n"].to_numpy()[:classes - 1].sum() + smoothing * (n_words - len(named) + 1))
-    by_word = top.sort_by("value")
-    table, logs = by_word["value"].to_numpy(), np.log10(by_word["n"].to_numpy() + smoothing)
+    top = frequent(counts, table_words, own_vectors).sort_by([("n", "descending"), ("value", "ascending")])
+    named = top["n"].to_numpy()[top["n"].to_numpy() >= own_vectors]
+    others = n_train - int(named.sum())
+    vocabulary = number_words(top["value"].to_numpy(), top["n"].to_numpy(), own_vectors, others)
+    model = LogBilinear(vocabulary)
+    if len(named):
+        fit_log_bilinear(training, text_col, model, min(max(n_train >> 9, 512), 1 << 15))
+    rest = np.log10(others + smoothing * (n_words - len(named) + 1))
+    table, logs = vocabulary.table, np.log10(top.sort_by("value")["n"].to_numpy() + smoothing)
 
     @arrow_udf("struct<n_tokens bigint, known bigint, logs double, class_logs double, model double, words array<bigint>>")
     def measure(texts: pa.Array) -> pa.Array:
         columns = [[] for _ in range(6)]
         for words, bounds in tokens(texts):
-            codes, at = coded.codes(words, bounds), find(table, words)
-            other, far = codes % classes == 0, at < 0
+            at = find(table, words)
+            numbers = vocabulary.numbers(at, bounds)
+            other, far = numbers[2] == 0, at < 0
             log = np.where(far, 0, logs[at]) if len(table) else np.zeros(len(words))
-            add = [np.ones(len(words)), ~far, log, np.where(other, log, 0), chance[codes] - np.where(other, rest, 0)]
+            add = [np.ones(len(words)), ~far, log, np.where(other, log, 0), model.log_chances(*numbers) - np.where(other, rest, 0)]
             for column, values in zip(columns, add, strict=False):
                 column.append(np.add.reduceat(values.astype(float), bounds[:-1]))
             columns[5].append((words[far], np.diff(np.searchsorted(np.flatnonzero(far), bounds))))

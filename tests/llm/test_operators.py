@@ -182,3 +182,30 @@ def test_text_probabilities(docs, texts):
             base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words[r.doc_id])
             assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words[r.doc_id]), sum(counts[w] > 0 for w in words[r.doc_id]), total)
             assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
+
+
+def test_rare_words_are_told_apart_by_context(spark):
+    """Words behind the 130 most frequent ones are likelier after words that they usually follow."""
+    provide_package(spark)
+    pick = random.Random(2)
+    topics = [[f"{name}{i}" for i in range(40)] for name in ("sea", "hill")]
+    # made-up texts: frequent words by themselves, and rarer ones of one topic each
+    texts = [" ".join(pick.choices([f"often{i}" for i in range(130)], k=200)) for _ in range(400)]
+    texts += [" ".join(pick.choices(topic, k=60)) for topic in topics for _ in range(200)]
+    training = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4, "doc_id")
+    sea, hill = topics
+    asked = {0: " ".join(sea), 1: " ".join(hill), 2: " ".join(w for pair in zip(sea[::2], hill[::2]) for w in pair),
+             3: " ".join(w for pair in zip(sea[1::2], hill[1::2]) for w in pair)}
+    scores = {r.doc_id: r.score for r in loglinear.score_texts(spark.createDataFrame(list(asked.items()), "doc_id long, text string"), training).collect()}
+    assert scores[0] + scores[1] > scores[2] + scores[3] + 10
+
+
+def test_word_probabilities_add_up_to_one():
+    counts = np.arange(400, 0, -1)
+    model = loglinear.LogBilinear(loglinear.number_words(np.arange(400) * 7, counts, 50, 1275))
+    model.vectors *= 10
+    size = len(model.vocabulary.classes)
+    assert size == 352 and len(model.vocabulary.shares) > 5
+    for before, last in ((0, 0), (3, 351), (200, 17)):
+        chances = 10 ** model.log_chances(np.full(size, before), np.full(size, last), np.arange(size))
+        assert np.isclose(chances.sum(), 1, atol=1e-4)
