@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.json import is_json_array, is_json_object, leaf_pairs
 from tessera.plans.ledger import exact_total
-from tessera.plans.versions import version_items
+from tessera.plans.versions import totals_by_version, version_items
 from tessera.sources.csvspec import parse_csv_line
 from tessera.sources.jsonl import infer_json_schema
 from tessera.sources.sinks import sink_json
+from tessera.streaming.jobs import read_version_totals, start_version_totals
 
 
 def test_only_whole_json_values_are_valid(spark):
@@ -76,3 +77,16 @@ def test_latest_table_goes_on_after_reopening(spark, tmp_dir):
     LatestTable(spark, f"{tmp_dir}/latest", "k", ["at", "v"]).upsert(rows((1, 5, "new"), (2, 1, "b")))
     again = LatestTable(spark, f"{tmp_dir}/latest", "k", ["at", "v"]).upsert(rows((1, 4, "old"), (3, 1, "c")))
     assert sorted(tuple(r) for r in again.collect()) == [(1, 5, "new"), (2, 1, "b"), (3, 1, "c")]
+
+
+def test_version_total_is_null_if_one_report_does_not_fit(spark, tmp_dir):
+    most = 10 ** 38 - 1
+    # made-up reports: the counts of "a" in report 1 fit one by one, but not their sum
+    rows = [(1, f'[{{"version":"a","count":"{most}"}},{{"version":"a","count":"{most}"}},{{"version":"b","count":2}}]'),
+            (2, '[{"version":"a","count":5},{"version":"b","count":3},{"version":"b"}]'), (3, '[{"version":"b"},{"version":"c"}]')]
+    reports = spark.createDataFrame(rows, "report_id long, payload string")
+    want = {("a", None, 2), ("b", Decimal(5), 3), ("c", None, 1)}
+    assert {tuple(r) for r in totals_by_version(reports).collect()} == want
+    reports.write.parquet(f"{tmp_dir}/in")
+    start_version_totals(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/state", reports.schema, {"availableNow": True}).awaitTermination(60)
+    assert {tuple(r) for r in read_version_totals(spark, f"{tmp_dir}/out").collect()} == want
