@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, exact_dedup, jaccard, language, loglinear, packing, quality, secrets, sharding
+from tessera.llm import (collocations, contamination, encoding, exact_dedup, filters, jaccard, language, loglinear, packing, quality,
+                         secrets, sharding)
 from tessera.llm.executors import provide_package
 from tessera.llm.positions import number_in_groups
 from tessera.sources import tables
@@ -107,3 +108,26 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = loglinear.score_texts(docs, docs.where(~held_out(10)))
     return scored.select("doc_id", held_out(10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, in every order of the filters."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("part"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.max("quality").alias("quality"), F.max("toxic").alias("toxic"))
+    failed = filters.failed_filters(docs, filters.text_filters(text)).join(labels, "doc_id", "left")
+    return filters.audit_filters(failed, "ABCDE")
+
+
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as token ids and back again, with digests of both."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encoding.encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select("doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+                          F.sha2(encoding.written_ids("tokens"), 256).alias("ids_sha256"),
+                          F.sha2(encoding.decode_tokens("tokens", vocabulary), 256).alias("decoded_sha256"))

@@ -36,7 +36,7 @@ BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7
 BASE = 0xD1342543DE82EF95
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def powers(base: int, size: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for ``i < size``."""
     out = np.ones(size, np.uint64)
@@ -44,7 +44,7 @@ def powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cut a text column into runs of rows of about ``max_bytes``: ``(bytes, offsets)``; a null counts as empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -59,21 +59,30 @@ def slices(texts: pa.Array, max_bytes: int = 1 << 21) -> Iterator[tuple[np.ndarr
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, bounds)``: all words in order; row ``i`` has the words ``bounds[i]:bounds[i + 1]``."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    data = LOWER[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bytes of all words and the bytes after their last ones; no word crosses a row."""
     inside = ~separators[data]
     breaks = np.zeros(len(data) + 1, bool)
     breaks[offsets] = True
     starts = np.flatnonzero(inside & np.concatenate(([True], ~inside[:-1] | breaks[1:-1])))
-    ends = np.flatnonzero(inside & np.concatenate((~inside[1:] | breaks[1:-1], [True]))) + 1
-    size = 1 << max(21, int(len(data)).bit_length())
+    return starts, np.flatnonzero(inside & np.concatenate((~inside[1:] | breaks[1:-1], [True]))) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for the bytes of each span."""
+    size = 1 << max(18, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers(BASE, size)[:len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), size)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * powers(pow(BASE, -1, 1 << 64), size)[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, bounds)``: all words in order; row ``i`` has the words ``bounds[i]:bounds[i + 1]``."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+    data = LOWER[data]
+    starts, ends = word_spans(data, offsets, separators)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
