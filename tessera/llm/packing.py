@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from array import array
 from bisect import bisect_left
+from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,7 +22,12 @@ from pyspark.sql.functions import arrow_udf
 from tessera.llm.positions import number_in_groups
 from tessera.sources.tables import persist_table
 
-TOKENIZERS: dict[str, ChunkTokens] = {}
+
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
 
 
 class ChunkTokens(dict):
@@ -29,14 +36,13 @@ class ChunkTokens(dict):
     Byte-level BPE never joins a space that stands between two characters other
     than white space to the text before it, so such a text is the sum of its
     space-led chunks.  Chunks that begin or end with white space have no entry
-    of their own (``None``): texts with them are tokenised whole.
+    of their own (``None``): texts with them are tokenised whole, and so are texts
+    that hold one of the tokenizer's added tokens.
     """
 
     def __init__(self, path: str, limit: int = 1_000_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.limit = Tokenizer.from_file(path), limit
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer, self.limit = load_tokenizer(path), limit
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self.encode(mark) for mark in ".,"}
 
     def encode(self, text: str) -> bytes:
@@ -57,19 +63,11 @@ class ChunkTokens(dict):
     def whole(self, text: str) -> bytes:
         first, *chunks = text.split(" ")
         ids = [self[c] for c in chunks]
-        if None in ids or first[-1:].isspace():
+        if None in ids or first[-1:].isspace() or any(token in text for token in self.added):
             return self.encode(text)
         return self.encode(first) + b"".join(ids)
 
 
-def tokens_of(texts: list[str], path: str, end: int) -> list[bytes]:
-    """The token ids of each text, then the id ``end``."""
-    if path not in TOKENIZERS:
-        TOKENIZERS[path] = ChunkTokens(path)
-    stop = array("I", [end]).tobytes()
-    return [TOKENIZERS[path].whole(text) + stop for text in texts]
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, text_col: str = "text") -> DataFrame:
     """Tokenise whole texts and cut those of more than ``capacity`` tokens.
 
@@ -81,8 +79,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int
     these names are replaced.  Only the first piece of a cut document is shorter.
     """
     @arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(tokens_of([t or "" for t in texts.to_pylist()], tokenizer, end), pa.binary())
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known, stop = ChunkTokens(tokenizer), array("I", [end]).tobytes()  # known for one task, then the worker's memory is free again
+        for texts in batches:
+            yield pa.array([known.whole(text.as_py() or "") + stop for text in texts], pa.binary())
 
     size = (F.octet_length("_tokens") / 4).cast("long")
     first = (size - 1) % capacity + 1

@@ -77,8 +77,9 @@ def test_tokens_and_packing(docs, texts):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
-    pieces = packing.token_pieces(docs.select("doc_id", "text"), path, 64).drop("text")
+    texts = texts | {208: "see <|endoftext|> here", 209: "<|endoftext|>"}
+    marked = docs.sparkSession.createDataFrame([(k, texts[k]) for k in (208, 209)], "doc_id long, text string")
+    pieces = packing.token_pieces(docs.select("doc_id", "text").union(marked), path, 64).drop("text")
     rows = packing.pack_pieces(pieces, ["doc_id", "piece"], 64).collect()
     ids, used = {}, {}
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
