@@ -215,19 +215,19 @@ def fit_log_bilinear(training: DataFrame, text_col: str, model: LogBilinear, bat
         model.vectors = vectors
 
 
-def frequent(counts: DataFrame, most: int, least: int) -> pa.Table:
-    """All words that occur ``least`` times, and others by frequency as long as there are at most ``most`` in all."""
-    limit, held = 0, 0
+def counts_reached(counts: DataFrame, limits: list[int]) -> list[float]:
+    """For each limit, the smallest count that at most so many words reach."""
+    reached, held = [float("inf")] * len(limits), 0
     for n, words in counts.groupBy("n").agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("n")).toLocalIterator():
         held += words
-        if held > most:
-            limit = n
+        if held > max(limits):
             break
-    return counts.where((F.col("n") > limit) | (F.col("n") >= least)).toArrow()
+        reached = [n if held <= limit else old for limit, old in zip(limits, reached, strict=True)]
+    return reached
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", own_vectors: int = 100,
-                table_words: int = 1 << 17, smoothing: float = 0.1) -> DataFrame:
+                vocabulary_growth: float = 2.0, table_words: int = 1 << 17, smoothing: float = 0.1) -> DataFrame:
     """One row per row of ``docs``: ``(<id_col>, n_tokens, n_known, train_tokens, base_score, score)``.
 
     Words are separated by white space with A-Z lower-cased, and each text ends
@@ -237,19 +237,24 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     training texts every word is unknown.
 
     Words that occur ``own_vectors`` times in the training texts have their own
-    vectors, about 200 bytes each, which go to every task.  So do the counts of
-    these and of the ``table_words`` most frequent words; all other words of the
-    texts are joined with the corpus-wide counts.
+    vectors, about 200 bytes each, as long as they are among the most frequent
+    ``vocabulary_growth * sqrt(training words)``: the model grows with the corpus
+    and still fits in every task.  The counts of these and of the ``table_words``
+    most frequent words go to every task too; all other words of the texts are
+    joined with the corpus-wide counts.
     """
     counts = persist_table(count_values(training, text_col, lambda words, _: words), "word-counts")
     n_train, n_words = (x or 0 for x in counts.agg(F.sum("n"), F.count(F.lit(1))).first())
-    top = frequent(counts, table_words, own_vectors).sort_by([("n", "descending"), ("value", "ascending")])
-    named = top["n"].to_numpy()[top["n"].to_numpy() >= own_vectors]
+    least, listed = counts_reached(counts, [int(vocabulary_growth * n_train ** 0.5), table_words])
+    least = max(own_vectors, least)
+    top = counts.where(F.col("n") >= min(least, listed)).toArrow().sort_by([("n", "descending"), ("value", "ascending")])
+    named = top["n"].to_numpy()[top["n"].to_numpy() >= least]
     others = n_train - int(named.sum())
-    vocabulary = number_words(top["value"].to_numpy(), top["n"].to_numpy(), own_vectors, others)
+    vocabulary = number_words(top["value"].to_numpy(), top["n"].to_numpy(), least, others)
     model = LogBilinear(vocabulary)
     if len(named):
-        fit_log_bilinear(training, text_col, model, min(max(n_train >> 9, 512), 1 << 15))
+        tasks = max(1, n_train // (20 * len(model.vectors)))  # each sends its changed vectors: at most one for 20 words in all
+        fit_log_bilinear(training.coalesce(tasks), text_col, model, min(max(n_train >> 9, 512), 1 << 15))
     rest = np.log10(others + smoothing * (n_words - len(named) + 1))
     table, logs = vocabulary.table, np.log10(top.sort_by("value")["n"].to_numpy() + smoothing)
 
