@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     its component: first each node's larger neighbours are linked to the smallest
     neighbour, then its smaller ones.  This keeps components connected, needs
     about log(size)^2 rounds at most, and never gathers a node's neighbours in one
-    place: the smallest neighbour is an aggregate, and a node with very many
-    edges is an ordinary skewed join key.  Each round is written to the shared
-    folder.  Edges with a null end are ignored; a loop gives a node of its own.
+    place: the smallest neighbour is an aggregate, written before it is joined, so
+    that Spark can split the join of a node with very many edges.  Each round is
+    written to the shared folder.  Edges with a null end are ignored; a loop gives a node of its own.
     """
     pairs = persist_table(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna().distinct(), "links")
     loops = pairs.where("u = v").select(F.col("u").alias("node"), F.col("u").alias("component"))
@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     after = signature(links)
     while True:
         both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        lowest = persist_table(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "lowest")
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         large = persist_table(large, "links")
-        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        lowest = persist_table(large.groupBy("u").agg(F.min("v").alias("low")), "lowest")
         ends = F.explode(F.array("u", "v"))
         small = large.join(lowest, "u").select(ends.alias("u"), F.col("low").alias("v"))
         links = persist_table(small.where("u <> v").distinct(), "links")

@@ -15,7 +15,7 @@ from tessera.functions.text import hash_key
 from tessera.operators.components import connected_components
 from tessera.operators.grouping import pivot_first
 from tessera.operators.merge import new_latest_table
-from tessera.sources.tables import read_table
+from tessera.sources.tables import persist_table, read_table
 
 CHANNELS = ["email", "fax", "mobile", "phone", "web"]
 
@@ -77,9 +77,9 @@ def company_email_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     contacts = _contacts(spark, data_dir)
     address = F.lower(F.trim("value", F.lit(" ")))
-    emails = (contacts.where(F.lower(F.trim("channel", F.lit(" "))) == "email").select("company_id", address.alias("address"))
-              .where("address <> ''").distinct())
-    first = emails.groupBy("address").agg(F.min("company_id").alias("first"))
+    emails = persist_table(contacts.where(F.lower(F.trim("channel", F.lit(" "))) == "email").select("company_id", address.alias("address"))
+                           .where("address <> ''").distinct(), "emails")
+    first = persist_table(emails.groupBy("address").agg(F.min("company_id").alias("first")), "addresses")  # so that Spark can split the join
     groups = connected_components(emails.join(first, "address").where("company_id <> first"), "company_id", "first")
     members = (contacts.select("company_id").distinct().join(groups, F.col("company_id") == F.col("node"), "left")
                .select("company_id", F.coalesce("component", "company_id").alias("group_id")))
