@@ -90,7 +90,7 @@ def families(sets: DataFrame) -> DataFrame:
     rarest = persist_table(shared.where(F.size("grams") > F.col("spare"))
                            .select("id", F.explode(F.slice("grams", F.lit(1), F.size("grams") - F.col("spare"))).alias("g"))
                            .select("id", "g.gram"), "rarest")
-    hubs = rarest.groupBy("gram").agg(F.min("id").alias("hub"))
+    hubs = persist_table(rarest.groupBy("gram").agg(F.min("id").alias("hub")), "hubs")
     return connected_components(rarest.join(hubs, "gram").where("id <> hub").select("id", "hub").distinct(), "id", "hub")
 
 
