@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from tessera.functions.text import hash_key
 from tessera.operators.components import connected_components
 from tessera.operators.grouping import pivot_first
+from tessera.operators.history import HistoryTable
 from tessera.operators.merge import new_latest_table
-from tessera.sources.tables import persist_table, read_table
+from tessera.sources.tables import new_folder, persist_table, read_table
 
 CHANNELS = ["email", "fax", "mobile", "phone", "web"]
 
@@ -198,3 +199,24 @@ COMPANY_HEAVY_CONTACTS_APPROX_SQL = """
 WITH c AS (SELECT company_id, count(*) AS n FROM contact_points GROUP BY company_id)
 SELECT company_id, n::DOUBLE AS rows_est FROM c WHERE n >= 0.0075 * (SELECT sum(n) FROM c)
 """
+
+
+def contact_history(spark: SparkSession, root: str) -> HistoryTable:
+    """The stored history of contact values under ``root``; a new table if there is none."""
+    return HistoryTable(spark, root, ["company_id", "channel"], "seen_at", "value", ["loaded_at"])
+
+
+def contact_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a company had on a channel, with the period in which it held."""
+    rows = _contacts(spark, data_dir).where(F.col("channel").isNotNull() & F.col("value").isNotNull())
+    return contact_history(spark, new_folder(spark, "contact-history")).merge(rows)
+
+
+CONTACT_VALUE_HISTORY_SQL = """
+WITH w AS (
+  SELECT company_id, channel, seen_at, max(struct_pack(l := loaded_at, v := value)).v AS value
+  FROM contact_points WHERE channel IS NOT NULL AND value IS NOT NULL GROUP BY company_id, channel, seen_at),
+p AS (SELECT *, lag(value) OVER (PARTITION BY company_id, channel ORDER BY seen_at) AS before FROM w)
+SELECT company_id, channel, value, seen_at AS valid_from, lead(seen_at) OVER (PARTITION BY company_id, channel ORDER BY seen_at) AS valid_to
+FROM p WHERE before IS NULL OR before <> value
+"""

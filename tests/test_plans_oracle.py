@@ -42,6 +42,7 @@ CASES = {
     "contact_pivot_first": (contacts.contact_pivot_first, contacts.CONTACT_PIVOT_FIRST_SQL),
     "company_profile": (contacts.company_profile, contacts.COMPANY_PROFILE_SQL),
     "contact_hash_dedup": (contacts.contact_hash_dedup, contacts.CONTACT_HASH_DEDUP_SQL),
+    "contact_value_history": (contacts.contact_value_history, contacts.CONTACT_VALUE_HISTORY_SQL),
     "contact_latest_upsert": (contacts.contact_latest_upsert, contacts.CONTACT_LATEST_UPSERT_SQL),
     "activity_columns_csv": (activities.activity_columns_csv, activities.ACTIVITY_COLUMNS_CSV_SQL),
     "activity_code_companies": (activities.activity_code_companies, activities.ACTIVITY_CODE_COMPANIES_SQL),
