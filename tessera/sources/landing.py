@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import file_lines
+from tessera.sources.tables import persist_table
 
 
 def scan_whole_files(spark: SparkSession, glob: str, root: str | None = None, recursive: bool = True) -> DataFrame:
@@ -25,17 +27,34 @@ def scan_whole_files(spark: SparkSession, glob: str, root: str | None = None, re
     starting with ``_`` or ``.``.
     """
     df = spark.read.text(glob, wholetext=True, recursiveFileLookup=recursive)
-    raw = F.col("_metadata.file_path")
-    path = F.url_decode(F.replace(raw, F.lit("+"), F.lit("%2B")))
-    if root is not None:
-        store = r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # file:/x, file:///x and hdfs://host/x all name /x
-        path = F.regexp_replace(path, store, "")
-        prefix = re.sub(store, "", root).rstrip("/") + "/"
-        path = F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-    return df.select(path.alias("path"), F.col("value").alias("content"),
+    return df.select(file_path(F.col("_metadata.file_path"), root).alias("path"), F.col("value").alias("content"),
                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"))
 
 
+def file_path(uri, root: str | None) -> F.Column:
+    """The decoded path of a file's URI, relative to ``root`` when given."""
+    path = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    if root is None:
+        return path
+    store = r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"  # file:/x, file:///x and hdfs://host/x all name /x
+    path = F.regexp_replace(path, store, "")
+    prefix = re.sub(store, "", root).rstrip("/") + "/"
+    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+
+
+def scan_all_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``(path, content)`` of every file below ``folder``, empty ones included, with paths relative to it.
+
+    Spark's readers list empty files but give no rows for them, so the list of files
+    that Spark holds on the driver anyway is compared with the paths that were read.
+    The files are read once and written as a table.
+    """
+    found = persist_table(scan_whole_files(spark, folder, root=folder).select("path", "content"), "files")
+    listed = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).inputFiles()
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(listed, pa.string())})).select(file_path(F.col("uri"), folder).alias("path"))
+    return found.unionByName(listed.join(found, "path", "left_anti").withColumn("content", F.lit("")))
+
+
 def feed_files(landing: DataFrame, folder: str) -> DataFrame:
     """Files under one top-level feed folder (``folder`` without slashes, e.g. ``"people"``)."""
     return landing.where(F.startswith(F.col("path"), F.lit(folder.strip("/") + "/")))
