@@ -49,7 +49,12 @@ def people_address_flat(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An address that is missing, null or not an object gives NULL fields.
     """
-    t = _top_text(people_lines(spark, data_dir))
+    return flat_people(people_lines(spark, data_dir))
+
+
+def flat_people(lines: DataFrame) -> DataFrame:
+    """:func:`people_address_flat` of given lines; where a key repeats, its last value counts."""
+    t = _top_text(lines)
     raw_addr = F.col("t.address")
     vtype = F.schema_of_variant(F.element_at(F.variant_get(F.try_parse_json("line"), "$", "map<string,variant>"),
                                              F.lit("address")))
@@ -67,6 +72,23 @@ def people_all_usd_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
                     ).select("path", "line_no", F.col("idx").cast("int"), "amount")
 
 
+def people_usd_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People, dollar amounts and their exact total per postcode area (the first four digits); equal lines count once.
+
+    An amount is a match of the amount pattern without ``USD`` and commas, if that
+    is a plain decimal number.  A total that does not fit is NULL.
+    """
+    people = flat_people(people_lines(spark, data_dir).where(non_blank("line")).dropDuplicates(["line"]))
+    area = F.when(F.col("postcode").rlike(r"\A[0-9]{4}"), F.substring("postcode", 1, 4))
+    numbers = F.transform(regex_matches(F.col("price"), USD_PATTERN), lambda m: F.replace(F.replace(m, F.lit("USD "), F.lit("")), F.lit(","), F.lit("")))
+    amounts = people.select(area.alias("area"), F.posexplode_outer(F.filter(numbers, lambda n: n.rlike(r"\A[0-9]+(\.[0-9]+)?\z"))).alias("pos", "number"))
+    value = F.when(~F.col("number").rlike(r"\.[0-9]{18}[0-9]*[1-9]"), F.expr("try_cast(number as decimal(38, 18))"))
+    exact = F.count("number") == F.count("value")
+    return amounts.withColumn("value", value).groupBy("area").agg(
+        F.count(F.when(F.coalesce("pos", F.lit(0)) == 0, 1)).alias("people"), F.count("number").alias("amounts"),
+        F.when(exact & (F.count("number") == 0), F.lit(0)).when(exact, F.try_sum("value")).cast("decimal(38, 18)").alias("total"))
+
+
 def people_nth_usd_amount(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
     """Load people lines with an inferred schema, check the person type, and extract the n-th USD amount.
 
@@ -82,8 +104,8 @@ def people_nth_usd_amount(spark: SparkSession, data_dir: str, n: int = 2) -> Dat
 
 
 def require_fields(found: T.StructType, expected: T.StructType) -> None:
-    """Raise :class:`RecordTypeError` when a top-level field of the record type is missing from an inferred schema."""
-    missing = [name for name in expected.fieldNames() if name not in found.fieldNames()]
+    """Raise :class:`RecordTypeError` when a field of the record type, nested ones included, is missing from an inferred schema."""
+    missing = [name for name, _, _, status in record_type_report(found, expected) if status == "missing"]
     if missing:
         raise RecordTypeError(f"missing fields: {', '.join(missing)}")
 

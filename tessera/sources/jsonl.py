@@ -31,26 +31,33 @@ def scan_json_template(spark: SparkSession, path: str, sample: str) -> DataFrame
     return spark.read.schema(sample_schema(sample)).json(path)
 
 
-def field_kinds(lines: DataFrame, col: str = "line") -> DataFrame:
-    """The distinct ``(path, kind)`` of all values in JSON object lines; ``path`` is a JSON array of keys, 0 for elements."""
+def field_kinds(lines: DataFrame, col: str = "line", deepest: int = 50) -> DataFrame:
+    """The distinct ``(path, kind)`` of all values in JSON object lines; ``path`` is a JSON array of keys, 0 for elements.
+
+    Objects and arrays below ``deepest`` levels count as text: Spark reads them as their JSON text.
+    """
     def find(batches):
         # Self-contained, so that Spark ships the function by value.
         import json
 
         import pyarrow as pa
 
-        def walk(path, value, found):
-            kind = {str: "string", bool: "boolean", float: "double", type(None): "null", tuple: "object", list: "array"}.get(type(value))
-            if kind is None:
-                kind = "bigint" if -(2 ** 63) <= value < 2 ** 63 else "double" if abs(value) >= 10 ** 38 else "decimal"
-            found.add((json.dumps(path), kind))
-            for key, child in value if kind == "object" else [(0, v) for v in value] if kind == "array" else []:
-                walk([*path, key], child, found)
+        def note(value, found):
+            stack = [((), value)]
+            while stack:
+                path, value = stack.pop()
+                kind = {str: "string", bool: "boolean", float: "double", type(None): "null", tuple: "object", list: "array"}.get(type(value))
+                if kind is None:
+                    kind = "bigint" if -(2 ** 63) <= value < 2 ** 63 else "double" if abs(value) >= 10 ** 38 else "decimal"
+                if len(path) == deepest and kind in ("object", "array"):
+                    kind, value = "string", ()
+                found.add((json.dumps(path), kind))
+                stack += [((*path, key), child) for key, child in (value if kind == "object" else ((0, v) for v in value) if kind == "array" else ())]
 
         for batch in batches:
             found = set()
             for line in batch.column(0).to_pylist():
-                walk([], json.loads(line, object_pairs_hook=tuple, strict=False), found)
+                note(json.loads(line, object_pairs_hook=tuple, strict=False), found)
             rows = sorted(found)
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["path", "kind"])
 
@@ -76,7 +83,7 @@ def infer_json_schema(lines: DataFrame, col: str = "line") -> T.StructType:
 
     Every line counts, those that repeat a key included, and names that differ
     only in case are different fields.  Mixed numbers and text give a string, and
-    so does a field that is always null.  ``_corrupt_record`` is added when some
+    so does a field that is always null and whatever is nested deeper than 50 levels.  ``_corrupt_record`` is added when some
     line is not a JSON object.  The executors reduce the lines to distinct (path,
     kind) pairs; only these are merged on the driver.
     """
