@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
 
 
 def _cols(x) -> list:
@@ -54,32 +52,21 @@ def pivot_first(df: DataFrame, keys, pivot_col: str, value_col: str, values=None
     return df.groupBy(*_cols(keys)).agg(*aggs)
 
 
-def ordered_collect(df: DataFrame, keys, item: Column, order_col: str, out: str, hot: list | None = None,
-                    chunks: int = 256) -> DataFrame:
-    """Per key, ``array_sort`` of the non-NULL ``item`` structs (which start with the order fields).
+def ordered_collect(df: DataFrame, keys, item: Column, order: list, out: str) -> DataFrame:
+    """Per key, all non-NULL ``item`` structs in ascending order; ``order`` are the columns that an item starts with.
 
-    A key holding a large share of the rows would be sorted by one task.  For
-    such hot keys (given as ``hot``; single key column and
-    numeric ``order_col`` only) the rows are cut into ``chunks`` ranges of the
-    order column and each range is sorted by its own task; the key's final
-    value is then the ranges' sorted pieces concatenated in range order, so
-    the last step only orders a few hundred pieces.
+    The rows are cut into ranges over keys and order, and each task sorts what a
+    range holds of a group.  A group of any size is thus sorted in pieces; the last
+    step only puts the pieces one after the other.
     """
     keys = _cols(keys)
-    numeric = isinstance(df.schema[order_col].dataType, T.NumericType) and len(keys) == 1 and isinstance(keys[0], str)
-    if not hot or not numeric:
-        return df.groupBy(*keys).agg(F.array_sort(F.collect_list(item)).alias(out))
-    lo, hi = df.where(F.col(keys[0]).isin(hot)).agg(F.min(order_col), F.max(order_col)).first()
-    width = max(1, int((hi - lo) // chunks) + 1) if lo is not None else 1
-    chunk = F.when(F.col(keys[0]).isin(hot), F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width))).otherwise(0)
-    pieces = (df.withColumn("_chunk", chunk.cast("bigint"))
-              .groupBy(*keys, "_chunk").agg(F.array_sort(F.collect_list(item)).alias("_piece")))
-    joined = F.array_sort(F.collect_list(F.struct("_chunk", "_piece")))
-    return pieces.groupBy(*keys).agg(F.flatten(F.transform(joined, lambda p: p["_piece"])).alias(out))
-
-
-def group_collect(df: DataFrame, keys, col: str, order_by=None, out: str | None = None,
-                  hot: list | None = None) -> DataFrame:
+    ranges = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    pieces = ranges.groupBy(*keys, "_range").agg(F.array_sort(F.collect_list(item)).alias("_piece"))
+    joined = pieces.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_range", "_piece"))).alias("_pieces"))
+    return joined.select(*keys, F.flatten("_pieces._piece").alias(out))
+
+
+def group_collect(df: DataFrame, keys, col: str, order_by=None, out: str | None = None) -> DataFrame:
     """Gather ``col`` into one array per key in ``order_by`` order, keeping repeats.
 
     NULL values of ``col`` are skipped; a key whose values are all NULL gets
@@ -91,12 +78,7 @@ def group_collect(df: DataFrame, keys, col: str, order_by=None, out: str | None
     if not order:
         return df.groupBy(*_cols(keys)).agg(F.collect_list(col).alias(out or col))
     item = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)], F.col(col).alias("_v"))
-    first_order = _cols(order_by)[0]
-    if isinstance(first_order, str):
-        gathered = ordered_collect(df, keys, F.when(F.col(col).isNotNull(), item), first_order, "_all", hot)
-    else:
-        gathered = df.groupBy(*_cols(keys)).agg(
-            F.array_sort(F.collect_list(F.when(F.col(col).isNotNull(), item))).alias("_all"))
+    gathered = ordered_collect(df, keys, F.when(F.col(col).isNotNull(), item), order, "_all")
     return gathered.select(*_cols(keys), F.transform("_all", lambda s: s["_v"]).alias(out or col))
 
 
@@ -131,6 +113,10 @@ def nest_rows(df: DataFrame, name: str, fields, header: dict | None = None, keys
     order = [F.col(c) if isinstance(c, str) else c for c in _cols(order_by)]
     item = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order)],
                     F.struct(*[F.col(f) for f in fields]).alias("_v"))
-    grouped = df.groupBy(*_cols(keys)).agg(F.transform(F.array_sort(F.collect_list(item)), lambda s: s["_v"]).alias(name))
+    if order:
+        gathered = ordered_collect(df, keys, item, order, "_all")
+    else:
+        gathered = df.groupBy(*_cols(keys)).agg(F.array_sort(F.collect_list(item)).alias("_all"))
+    grouped = gathered.select(*_cols(keys), F.transform("_all", lambda s: s["_v"]).alias(name))
     header = header or {}
     return grouped.select(*_cols(keys), *[F.lit(v).alias(k) for k, v in header.items()], name)

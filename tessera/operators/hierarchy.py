@@ -200,17 +200,17 @@ def repair_paths(nodes: DataFrame, id_col: str = "node_id", parent_col: str = "p
 
 
 def nest_children(nodes: DataFrame, parent_col: str = "parent_id", id_col: str = "node_id",
-                  label_col: str = "name", out: str = "children", hot: list | None = None) -> DataFrame:
+                  label_col: str = "name", out: str = "children") -> DataFrame:
     """One row per parent id with ``array<struct<id, name>>`` of all its child rows.
 
     Children are ordered by id, then name with NULL last; repeated rows repeat.
-    A parent with a large share of all children is sorted in id ranges by
-    several tasks (see :func:`tessera.operators.grouping.ordered_collect`).
+    A parent's children are sorted in id ranges by several tasks (see
+    :func:`tessera.operators.grouping.ordered_collect`).
     """
     from tessera.operators.grouping import ordered_collect
 
     item = F.struct(F.col(id_col).alias("k"), F.col(label_col).isNull().alias("n"),
                     F.col(label_col).alias("v"))
-    arr = ordered_collect(nodes, parent_col, item, id_col, "_all", hot)
+    arr = ordered_collect(nodes, parent_col, item, [id_col], "_all")
     return arr.select(parent_col,
                       F.transform("_all", lambda s: F.struct(s["k"].alias(id_col), s["v"].alias(label_col))).alias(out))

@@ -19,7 +19,7 @@ def test_spread_join_equals_plain_join(spark):
         assert collections.Counter(tuple(r) for r in spread_join(left, right, "k", "rk", how).collect()) == plain
 
 
-def test_hot_groups_sorted_in_pieces_match_sql(spark, test_data_dir):
+def test_groups_sorted_in_pieces_match_sql(spark, test_data_dir):
     import os
 
     import duckdb
@@ -30,10 +30,9 @@ def test_hot_groups_sorted_in_pieces_match_sql(spark, test_data_dir):
 
     folder = os.path.join(test_data_dir, "sf0.01")
     loads = read_table(spark, folder, "account_currencies")
-    hot = [r.acc for r in loads.groupBy("acc").count().orderBy(F.desc("count")).limit(5).collect()]
     con = duckdb.connect()
     con.execute(f"CREATE VIEW account_currencies AS SELECT * FROM read_parquet('{folder}/account_currencies.parquet')")
-    got = {r.acc: [list(x) for x in r.lists] for r in group_collect(loads, ["acc"], "ccy", ["load_seq"], "lists", hot).collect()}
+    got = {r.acc: [list(x) for x in r.lists] for r in group_collect(loads, ["acc"], "ccy", ["load_seq"], "lists").collect()}
     assert got == {a: [list(x) for x in lists] for a, lists in con.execute(currencies.ACCOUNT_CURRENCY_LISTS_SQL).fetchall()}
 
 
