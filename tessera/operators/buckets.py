@@ -34,6 +34,7 @@ class BucketTable:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], combine: Callable[[DataFrame], DataFrame], buckets: int = 64):
         self.spark, self.root, self.keys, self.combine = spark, root.rstrip("/"), list(keys), combine
         self.buckets, self.folders, self.schema, self.number = buckets, {}, None, 0
+        self.touched: list[int] = []  # buckets that the last merge wrote
         if versions := finished_versions(spark, self.root):
             stored = spark.read.parquet(versions[-1]).first()
             self.buckets, self.folders, self.schema = stored.buckets, dict(stored.folders), StructType.fromJson(json.loads(stored.schema))
@@ -58,7 +59,8 @@ class BucketTable:
         merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket").parquet(f"{self.root}/{folder}")
         self.schema = merged.schema
         written = self.spark.read.schema(StructType([*self.schema.fields]).add("_bucket", "integer")).parquet(f"{self.root}/{folder}")
-        self.folders |= {r[0]: f"{folder}/_bucket={r[0]}" for r in written.select("_bucket").distinct().collect()}
+        self.touched = [r[0] for r in written.select("_bucket").distinct().collect()]
+        self.folders |= {bucket: f"{folder}/_bucket={bucket}" for bucket in self.touched}
         self.number += 1
         version = self.spark.createDataFrame([(self.buckets, self.folders, self.schema.json())], "buckets int, folders map<int, string>, schema string")
         version.coalesce(1).write.parquet(f"{self.root}/version-{self.number:09d}-{uuid.uuid4().hex[:8]}")

@@ -83,9 +83,10 @@ def infer_json_schema(lines: DataFrame, col: str = "line") -> T.StructType:
 
     Every line counts, those that repeat a key included, and names that differ
     only in case are different fields.  Mixed numbers and text give a string, and
-    so does a field that is always null and whatever is nested deeper than 50 levels.  ``_corrupt_record`` is added when some
-    line is not a JSON object.  The executors reduce the lines to distinct (path,
-    kind) pairs; only these are merged on the driver.
+    so does a field that is always null and whatever is nested deeper than 50
+    levels.  ``_corrupt_record`` is added when some line is not a JSON object.  The
+    executors reduce the lines to distinct (path, kind) pairs; only these are merged
+    on the driver.
     """
     kinds: dict[tuple, set[str]] = {}
     for path, kind in field_kinds(lines, col).collect():
