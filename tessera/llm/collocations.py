@@ -85,7 +85,7 @@ class PhraseTrie:
     With more than ``room`` rows in all, the largest containers are emptied: :meth:`add` returns them as sorted runs.
     """
 
-    def __init__(self, room: int = 1 << 21, burst: int = 1 << 17):
+    def __init__(self, room: int = 1 << 20, burst: int = 1 << 17):
         self.room, self.burst, self.size = room, burst, 0
         self.prefixes, self.containers = [0], [Container(0, [])]
 
@@ -208,7 +208,7 @@ def spellings(docs: DataFrame, ids: DataFrame, text_col: str) -> DataFrame:
 
 
 def mine_collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, covered: int = 50,
-                      text_col: str = "text", lang_col: str = "lang", filter_bits: int = 1 << 27) -> DataFrame:
+                      text_col: str = "text", lang_col: str = "lang", filter_bits: int = 1 << 26) -> DataFrame:
     """The ``top`` phrases of each language: ``(lang, rank, phrase, a, l, r, n, score)``.
 
     Words are runs of anything but white space and ``.,;:!?`` with A-Z
