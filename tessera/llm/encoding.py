@@ -9,6 +9,7 @@ right, so the text is cut there and the pieces are encoded independently.
 from __future__ import annotations
 
 import base64
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -95,9 +96,11 @@ def encode_texts(docs: DataFrame, vocabulary: str, pattern: str = PATTERN, text_
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         to_ids = encoder(vocabulary, pattern).encode_ordinary
-        ids = [np.array(to_ids(text), np.int32) if text else np.zeros(0, np.int32) for text in texts.to_pylist()]
-        bounds = np.cumsum([0, *map(len, ids)])
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+        ids, bounds = array("i"), [0]
+        for text in texts:
+            ids.extend(to_ids(text.as_py() or ""))
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
     encode = encode.asNondeterministic()  # or Spark would encode again for every use of the tokens
     kept = [c for c in docs.columns if c != out]
