@@ -31,7 +31,7 @@ class BucketTable:
     One writer at a time; folders that no version needs any more are left in place.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], combine: Callable[[DataFrame], DataFrame], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], combine: Callable[[DataFrame], DataFrame], buckets: int = 16):
         self.spark, self.root, self.keys, self.combine = spark, root.rstrip("/"), list(keys), combine
         self.buckets, self.folders, self.schema, self.number = buckets, {}, None, 0
         self.touched: list[int] = []  # buckets that the last merge wrote

@@ -20,7 +20,7 @@ class HistoryTable:
     result does not depend on how rows are spread over merges.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], at: str, value: str, order: list[str], buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], at: str, value: str, order: list[str], buckets: int = 16):
         self.keys, self.at, self.value, self.order = list(keys), at, value, list(order)
         self.table = BucketTable(spark, root, self.keys, self.periods, buckets)
 
