@@ -7,16 +7,20 @@ verbatim match, its length and its place.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tessera.llm.words import PUNCTUATION, slices, word_hashes
+from tessera.sources.tables import new_folder
 
 MATCHES = "array<struct<item_id string, item_start bigint, start bigint, length bigint>>"
 
@@ -87,19 +91,31 @@ def search(suffixes: Suffixes, words: np.ndarray, bounds: np.ndarray) -> tuple[n
     return row[first], item[first], start[first], found[first] - bounds[row[first]], found[last] + width[last] - found[first]
 
 
-def item_blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    block, size = [], 0
-    for key, text in items.select(F.col(id_col).cast("string"), text_col).dropna().distinct().toLocalIterator():
-        block.append((key, text))
-        size += len(text)
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-    yield block
+def write_item_blocks(items: DataFrame, id_col: str, text_col: str, block_bytes: int) -> list[str]:
+    """Write the distinct items as files of about ``block_bytes`` of text each, and return the names under which tasks find them.
+
+    Every executor fetches the files by itself; no item passes through the driver's memory.
+    """
+    spark = items.sparkSession
+    items = items.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text")).dropna().distinct()
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    folder = new_folder(spark, "items")
+    items.repartition(1 + size // block_bytes).write.parquet(folder)
+    files = sorted(spark.read.schema("id string, text string").parquet(folder).inputFiles())
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [unquote(file.rsplit("/", 1)[1]) for file in files]
+
+
+@lru_cache(maxsize=1)
+def read_suffixes(name: str, window: int) -> Suffixes | None:
+    """The suffixes of one block of items; a worker holds one block at a time."""
+    block = pq.read_table(SparkFiles.get(name))
+    return item_suffixes(list(zip(*(block[c].to_pylist() for c in ("id", "text")), strict=True)), window) if len(block) else None
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col: str = "text", item_id_col: str = "item_id",
-                  item_text_col: str = "text", block_bytes: int = 1 << 24, n_words: str = "n_words", out: str = "matches") -> DataFrame:
+                  item_text_col: str = "text", block_bytes: int = 1 << 22, n_words: str = "n_words", out: str = "matches") -> DataFrame:
     """Add the word count of each document and its verbatim matches with benchmark items.
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z
@@ -107,15 +123,15 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
     or of the whole item where it is shorter: item id, start in the item, start in
     the document and length, in words.  Existing columns of these names are replaced.
 
-    Benchmark items are sent to the executors in blocks of about ``block_bytes``;
-    a larger benchmark takes more passes over each batch of documents.  A null
-    text has no words, and items without id, text or words match nothing.
+    Spark writes the benchmark items to the shared folder in blocks of about
+    ``block_bytes``, and each task searches one block after the other; a larger
+    benchmark takes more passes over each batch of documents.  A null text has no
+    words, and items without id, text or words match nothing.
     """
-    def finder(block: list[tuple[str, str]]):
-        suffixes = item_suffixes(block, window) if block else None
-
+    def finder(name: str):
         @arrow_udf(f"struct<n_words bigint, matches {MATCHES}>")
         def find(texts: pa.Array) -> pa.Array:
+            suffixes = read_suffixes(name, window)
             counts, parts, base = [], [], 0
             for data, offsets in slices(texts):
                 words, bounds = word_hashes(data, offsets, PUNCTUATION)
@@ -135,8 +151,8 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = 13, text_col:
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c not in (n_words, out)]
     found = docs.select(*rest, F.lit(None).cast("bigint").alias(n_words), F.expr(f"cast(array() as {MATCHES})").alias(out))
-    for block in item_blocks(items, item_id_col, item_text_col, block_bytes):
-        found = (found.withColumn("_found", finder(block)(text_col))
+    for name in write_item_blocks(items, item_id_col, item_text_col, block_bytes):
+        found = (found.withColumn("_found", finder(name)(text_col))
                  .withColumns({n_words: F.col("_found.n_words"), out: F.concat(out, "_found.matches")}).drop("_found"))
     return found
 
