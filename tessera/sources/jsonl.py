@@ -31,67 +31,58 @@ def scan_json_template(spark: SparkSession, path: str, sample: str) -> DataFrame
     return spark.read.schema(sample_schema(sample)).json(path)
 
 
-def field_kinds(lines: DataFrame, col: str = "line", deepest: int = 50) -> DataFrame:
-    """The distinct ``(path, kind)`` of all values in JSON object lines; ``path`` is a JSON array of keys, 0 for elements.
+def single_values(lines: DataFrame, col: str, deepest: int) -> DataFrame:
+    """Lines with one value each that together have the schema of the JSON objects in ``lines[col]``.
 
-    Objects and arrays below ``deepest`` levels count as text: Spark reads them as their JSON text.
+    A repeated key gives one line for each of its values, and objects and arrays
+    below ``deepest`` levels become text.
     """
-    def find(batches):
+    def split(batches):
         # Self-contained, so that Spark ships the function by value.
         import json
 
         import pyarrow as pa
 
-        def note(value, found):
-            stack = [((), value)]
-            while stack:
-                path, value = stack.pop()
-                kind = {str: "string", bool: "boolean", float: "double", type(None): "null", tuple: "object", list: "array"}.get(type(value))
-                if kind is None:
-                    kind = "bigint" if -(2 ** 63) <= value < 2 ** 63 else "double" if abs(value) >= 10 ** 38 else "decimal"
-                if len(path) == deepest and kind in ("object", "array"):
-                    kind, value = "string", ()
-                found.add((json.dumps(path), kind))
-                stack += [((*path, key), child) for key, child in (value if kind == "object" else ((0, v) for v in value) if kind == "array" else ())]
-
+        samples = {str: '""', bool: "true", float: "0.5", type(None): "null", tuple: "{}", list: "[]"}
         for batch in batches:
             found = set()
             for line in batch.column(0).to_pylist():
-                note(json.loads(line, object_pairs_hook=tuple, strict=False), found)
-            rows = sorted(found)
-            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.string()) for i in (0, 1)], ["path", "kind"])
-
-    return lines.where(is_json_object(col)).select(col).mapInArrow(find, "path string, kind string").distinct()
-
-
-def merge_kinds(kinds: dict[tuple, set[str]], path: tuple = ()) -> T.DataType | None:
-    """The type that holds every value seen at ``path``; None for an object without fields."""
-    seen = kinds.get(path, set()) - {"null"}
-    below = [p for p in kinds if len(p) == len(path) + 1 and p[:-1] == path]
-    if seen == {"object"}:
-        fields = [T.StructField(p[-1], t) for p in sorted(below) if (t := merge_kinds(kinds, p)) is not None]
-        return T.StructType(fields) if fields else None
-    if seen == {"array"}:
-        return T.ArrayType(merge_kinds(kinds, (*path, 0)) or T.StringType())
-    if seen and seen <= {"bigint", "decimal", "double"}:
-        return T.DoubleType() if "double" in seen else T.DecimalType(38, 0) if "decimal" in seen else T.LongType()
-    return T.BooleanType() if seen == {"boolean"} else T.StringType()
-
-
-def infer_json_schema(lines: DataFrame, col: str = "line") -> T.StructType:
+                stack = [((), json.loads(line, object_pairs_hook=tuple, strict=False))]
+                while stack:
+                    path, value = stack.pop()
+                    if len(path) == deepest and isinstance(value, tuple | list):
+                        value = ""
+                    found.add((path, samples.get(type(value)) or str(value if abs(value) >> 63 else 0)))
+                    stack += [((*path, key), child) for key, child in (value if isinstance(value, tuple) else ((0, v) for v in value) if isinstance(value, list) else ())]
+            texts = []
+            for path, text in found:
+                for key in reversed(path):
+                    text = f"[{text}]" if key == 0 else f"{{{json.dumps(key)}:{text}}}"
+                texts.append(text)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["line"])
+
+    return lines.select(col).mapInArrow(split, "line string").distinct()
+
+
+def infer_json_schema(lines: DataFrame, col: str = "line", deepest: int = 50) -> T.StructType:
     """The nested schema of all JSON objects in ``lines[col]``, fields sorted by name.
 
     Every line counts, those that repeat a key included, and names that differ
     only in case are different fields.  Mixed numbers and text give a string, and
-    so does a field that is always null and whatever is nested deeper than 50
-    levels.  ``_corrupt_record`` is added when some line is not a JSON object.  The
-    executors reduce the lines to distinct (path, kind) pairs; only these are merged
-    on the driver.
+    so does a field that is always null and whatever is nested below ``deepest``
+    levels.  ``_corrupt_record`` is added when some line is not a JSON object.
+
+    Spark's JSON reader infers the schema on the executors.  Only lines that it
+    would misread, because they repeat a key or may be nested too deeply, are first
+    taken apart in Python.
     """
-    kinds: dict[tuple, set[str]] = {}
-    for path, kind in field_kinds(lines, col).collect():
-        kinds.setdefault(tuple(json.loads(path)), set()).add(kind)
-    schema = (kinds and merge_kinds(kinds)) or T.StructType([])
+    spark = lines.sparkSession
+    objects = lines.where(is_json_object(col)).select(F.col(col).alias("line"))
+    brackets = F.length("line") - F.length(F.translate("line", "[{", ""))
+    plain = F.try_parse_json("line").isNotNull() & (brackets <= deepest)
+    texts = objects.where(plain).union(single_values(objects.where(~plain), "line", deepest))
+    strings = getattr(texts._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    schema = T.StructType.fromJson(json.loads(spark._jsparkSession.read().json(strings).schema().json()))
     if lines.where(~is_json_object(col)).isEmpty():
         return schema
     return T.StructType(sorted(with_corrupt_field(schema).fields, key=lambda f: f.name))

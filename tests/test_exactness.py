@@ -90,3 +90,12 @@ def test_version_total_is_null_if_one_report_does_not_fit(spark, tmp_dir):
     reports.write.parquet(f"{tmp_dir}/in")
     start_version_totals(spark, f"{tmp_dir}/in", f"{tmp_dir}/out", f"{tmp_dir}/state", reports.schema, {"availableNow": True}).awaitTermination(60)
     assert {tuple(r) for r in read_version_totals(spark, f"{tmp_dir}/out").collect()} == want
+
+
+def test_lines_taken_apart_have_the_schema_of_whole_lines(spark):
+    # made-up lines: a null that only a line with a repeated key fills, numbers too large for a bigint, a key named 0
+    lines = ['{"a":null,"b":[],"o":{}}', '{"a":1,"a":2,"b":[{"0":1.5}],"b":[{"0":2,"x":true}]}', '{"z":12345678901234567890,"z":1}',
+             '{"t":"x","w":[' + ",".join(['{"k":[1]}'] * 60) + "]}"]
+    schema = infer_json_schema(spark.createDataFrame([(t,) for t in lines], "line string"))
+    assert schema.simpleString() == ("struct<a:bigint,b:array<struct<0:double,x:boolean>>,t:string,w:array<struct<k:array<bigint>>>,"
+                                     "z:decimal(20,0)>")
