@@ -220,3 +220,46 @@ p AS (SELECT *, lag(value) OVER (PARTITION BY company_id, channel ORDER BY seen_
 SELECT company_id, channel, value, seen_at AS valid_from, lead(seen_at) OVER (PARTITION BY company_id, channel ORDER BY seen_at) AS valid_to
 FROM p WHERE before IS NULL OR before <> value
 """
+
+
+def standard_contacts(contacts: DataFrame) -> DataFrame:
+    """Trim and lower-case ``channel``, and add the value's standard form ``clean`` and the ``reason`` where it has none.
+
+    ``label`` keeps the channel as it was stored.  Dutch numbers become ``+31`` and nine digits, email addresses lose outer
+    spaces and capitals, and web addresses come down to their host without ``www.``.
+    """
+    channel = F.lower(F.trim("channel", F.lit(" ")))
+    digits = F.translate("value", " -()", "")
+    text = F.lower(F.trim("value", F.lit(" ")))
+    host = F.regexp_extract(text, r"\A(?:https?://)?(?:www\.)?([^/:?#]*)", 1)
+    clean = (F.when(F.col("channel").isin("phone", "mobile", "fax"), F.when(digits.rlike(r"\A(\+31|0)[0-9]{9}\z"), F.concat(F.lit("+31"), F.right(digits, F.lit(9)))))
+             .when(F.col("channel") == "email", F.when(text.rlike(r"\A[^@ ]+@[^@ ]+\z"), text))
+             .when(F.col("channel") == "web", F.when((host != "") & ~F.contains(host, F.lit(" ")), host)))
+    reason = (F.when(F.col("channel").isNull() | ~F.col("channel").isin(CHANNELS), "unknown channel").when(F.col("value").isNull(), "no value")
+              .when(F.col("clean").isNull(), F.concat(F.lit("not usable as "), "channel")))
+    return contacts.withColumn("label", F.col("channel")).withColumn("channel", channel).withColumn("clean", clean).withColumn("reason", reason)
+
+
+def contact_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts in one comparable form, written as a table; rows without such a form go to a quarantine with the reason."""
+    rows = standard_contacts(_contacts(spark, data_dir))
+    rows.where("reason is not null").drop("clean").write.parquet(new_folder(spark, "contact-quarantine"))
+    stored = rows.where("reason is null").groupBy("company_id", "channel", "clean", "value").agg(F.max("seen_at").alias("last_seen"))
+    return persist_table(stored.groupBy("company_id", "channel", "clean").agg(
+        F.count(F.lit(1)).alias("spellings"), F.max("last_seen").alias("last_seen")), "standard-contacts")
+
+
+CONTACT_STANDARDIZE_SQL = r"""
+WITH t AS (
+  SELECT company_id, lower(trim(channel, ' ')) AS channel, value, seen_at, translate(value, ' -()', '') AS digits, lower(trim(value, ' ')) AS low
+  FROM contact_points),
+h AS (SELECT *, regexp_extract(low, '^(?:https?://)?(?:www\.)?([^/:?#]*)', 1) AS host FROM t),
+c AS (
+  SELECT *, CASE
+    WHEN channel IN ('phone', 'mobile', 'fax') AND regexp_full_match(digits, '(\+31|0)[0-9]{9}') THEN '+31' || right(digits, 9)
+    WHEN channel = 'email' AND regexp_full_match(low, '[^@ ]+@[^@ ]+') THEN low
+    WHEN channel = 'web' AND host <> '' AND NOT contains(host, ' ') THEN host END AS clean
+  FROM h)
+SELECT company_id, channel, clean, count(DISTINCT value) AS spellings, max(seen_at) AS last_seen
+FROM c WHERE clean IS NOT NULL GROUP BY company_id, channel, clean
+"""

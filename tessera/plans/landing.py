@@ -139,3 +139,37 @@ def feed_distinct_messages_approx(spark: SparkSession, data_dir: str, rsd: float
     fields = feed_log_fields(_landing(spark, data_dir))
     return fields.groupBy("component").agg(
         F.approx_count_distinct("message", rsd).cast("double").alias("distinct_messages"))
+
+
+def error_incidents(landing: DataFrame, gap_seconds: int = 600) -> DataFrame:
+    """Error lines joined into incidents: runs of one component's lines at most ``gap_seconds`` apart.
+
+    Lines are counted per component and second first, so what is sorted for a
+    component is bounded by the seconds that pass, not by the lines it writes.
+    """
+    pattern = r"\A([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}) ERROR ([^ ]+)"
+    seconds = (feed_lines(landing, "feed").where(F.col("line").rlike(pattern))
+               .select(F.regexp_extract("line", pattern, 2).alias("component"), F.regexp_extract("line", pattern, 1).try_cast("timestamp_ntz").alias("at"))
+               .where("at is not null").groupBy("component", "at").agg(F.count(F.lit(1)).alias("lines")))
+    # Times are whole seconds: half a second more lets a line exactly at the gap join.
+    session = F.session_window("at", f"{gap_seconds} seconds 500 milliseconds")
+    return seconds.groupBy("component", session).agg(
+        F.min("at").alias("started_at"), F.max("at").alias("ended_at"), F.sum("lines").alias("errors")).drop("session_window")
+
+
+def feed_error_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per outage: a component's error lines no more than ten minutes apart, whatever files they came in."""
+    return error_incidents(_landing(spark, data_dir))
+
+
+FEED_ERROR_INCIDENTS_SQL = """
+WITH l AS (SELECT unnest(string_split(content, chr(10))) AS line FROM landing_files WHERE starts_with(path, 'feed/')),
+e AS (
+  SELECT regexp_extract(line, '^[^ ]+ ERROR ([^ ]+)', 1) AS component, TRY_CAST(line[1:19] AS TIMESTAMP) AS ts
+  FROM l WHERE regexp_matches(line, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2} ERROR [^ ]')),
+s AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY component ORDER BY ts) > INTERVAL 10 MINUTE, true)::INT AS starts
+  FROM e WHERE ts IS NOT NULL),
+n AS (SELECT *, sum(starts) OVER (PARTITION BY component ORDER BY ts ROWS UNBOUNDED PRECEDING) AS incident FROM s)
+SELECT component, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS errors FROM n GROUP BY component, incident
+"""

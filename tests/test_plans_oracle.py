@@ -11,7 +11,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import (activities, catalog, contacts, currencies, employees, keyed, landing, ledger, people,
+from tessera.plans import (accounts, activities, catalog, contacts, currencies, employees, keyed, landing, ledger, people,
                            places, versions)
 
 CASES = {
@@ -68,6 +68,10 @@ CASES = {
     "employee_field_rejects": (employees.employee_field_rejects, employees.EMPLOYEE_FIELD_REJECTS_SQL),
     "employee_rejected_lines": (employees.employee_rejected_lines, employees.EMPLOYEE_REJECTED_LINES_SQL),
     "keyed_attr_pairs": (keyed.keyed_attr_pairs, keyed.KEYED_ATTR_PAIRS_SQL),
+    "account_month_balances": (accounts.account_month_balances, accounts.ACCOUNT_MONTH_BALANCES_SQL),
+    "ledger_entry_currencies": (accounts.ledger_entry_currencies, accounts.LEDGER_ENTRY_CURRENCIES_SQL),
+    "feed_error_incidents": (landing.feed_error_incidents, landing.FEED_ERROR_INCIDENTS_SQL),
+    "contact_standardize": (contacts.contact_standardize, contacts.CONTACT_STANDARDIZE_SQL),
     "people_all_usd_amounts": (people.people_all_usd_amounts, people.PEOPLE_ALL_USD_AMOUNTS_SQL),
 }
 
