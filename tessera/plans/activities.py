@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.columns import arrays_to_columns
+from tessera.operators.similarity import most_similar
 from tessera.sources.sinks import sink_csv_single
 from tessera.sources.tables import new_folder, read_table
 from tessera.sources.views import view_roundtrip
@@ -56,3 +57,22 @@ WITH e AS (SELECT DISTINCT company_id, unnest(activity_ids) AS code, generate_su
 SELECT code, count(DISTINCT company_id) AS companies, count(DISTINCT company_id) FILTER (WHERE pos = 1) AS primary_companies
 FROM e WHERE code IS NOT NULL GROUP BY code
 """
+
+
+def company_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every company the ten companies with the most similar activity codes: prospects and competitors."""
+    found = most_similar(read_table(spark, data_dir, "company_activities"), "company_id", "activity_ids")
+    return found.withColumnRenamed("other", "lookalike_id")
+
+
+COMPANY_LOOKALIKES_SQL = """
+WITH e AS (SELECT DISTINCT company_id, unnest(activity_ids) AS code FROM company_activities),
+c AS (SELECT * FROM e WHERE code IS NOT NULL),
+n AS (SELECT company_id, count(*) AS n FROM c GROUP BY company_id),
+p AS (SELECT a.company_id, b.company_id AS lookalike_id, count(*) AS shared
+      FROM c a JOIN c b ON a.code = b.code AND a.company_id <> b.company_id GROUP BY ALL),
+s AS (SELECT p.company_id, lookalike_id, shared / (a.n + b.n - shared) AS similarity
+      FROM p JOIN n a ON a.company_id = p.company_id JOIN n b ON b.company_id = lookalike_id)
+SELECT company_id, row_number() OVER (PARTITION BY company_id ORDER BY similarity DESC, lookalike_id)::INT AS rank, lookalike_id, similarity
+FROM s QUALIFY rank <= 10
+"""

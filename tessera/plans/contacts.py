@@ -8,7 +8,7 @@ step is an aggregation that Spark combines map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import hash_key
@@ -263,3 +263,48 @@ c AS (
 SELECT company_id, channel, clean, count(DISTINCT value) AS spellings, max(seen_at) AS last_seen
 FROM c WHERE clean IS NOT NULL GROUP BY company_id, channel, clean
 """
+
+
+def month_end_restatements(contacts: DataFrame) -> DataFrame:
+    """``(month, cells, added, changed)``: how late rows alter the value of each company and channel at a month's end.
+
+    A row counts in the state known now from the month it was seen, and in the
+    reported one from the month by which it was loaded too.  Rows come down to one
+    per cell and month before any window.  A cell is then followed only where it
+    changes, and the changes are summed up over the months, so cells aren't
+    repeated for every month.
+    """
+    seen = F.trunc("seen_at", "month")
+    rows = contacts.where("channel is not null and value is not null").select(
+        "company_id", "channel", F.struct("seen_at", "loaded_at", "value").alias("row"), seen.alias("seen"),
+        F.greatest(seen, F.trunc("loaded_at", "month")).alias("told"))
+    uses = F.explode(F.array(F.struct(F.col("seen").alias("month"), F.col("row").alias("known"), F.lit(None).alias("reported")),
+                             F.struct(F.col("told").alias("month"), F.lit(None).alias("known"), F.col("row").alias("reported"))))
+    cells = (rows.select("company_id", "channel", uses.alias("use")).groupBy("company_id", "channel", F.col("use.month").alias("month"))
+             .agg(F.max("use.known").alias("known"), F.max("use.reported").alias("reported")))
+    cell = Window.partitionBy("company_id", "channel").orderBy("month")
+    state = cells.select("company_id", "channel", "month", F.max("known").over(cell)["value"].alias("known"), F.max("reported").over(cell)["value"].alias("reported"))
+    counted = {"cells": F.lit(True), "added": F.col("reported").isNull(), "changed": F.coalesce(F.col("known") != F.col("reported"), F.lit(False))}
+    flags = state.select("company_id", "channel", "month", *[c.cast("bigint").alias(name) for name, c in counted.items()])
+    steps = flags.select("month", *[(F.col(c) - F.lag(c, 1, 0).over(cell)).alias(c) for c in counted])
+    calendar = rows.agg(F.min("seen").alias("first"), F.max("seen").alias("last")).where("first is not null").select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    months = calendar.join(steps.groupBy("month").agg(*[F.sum(c).alias(c) for c in counted]), "month", "left")
+    return months.select("month", *[F.sum(F.coalesce(c, F.lit(0))).over(Window.orderBy("month")).alias(c) for c in counted])
+
+
+def register_month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much contacts loaded late change each month-end state of the register after it was first reported."""
+    return month_end_restatements(_contacts(spark, data_dir))
+
+
+REGISTER_MONTH_END_RESTATEMENTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM contact_points WHERE channel IS NOT NULL AND value IS NOT NULL),
+m AS (SELECT unnest(generate_series(date_trunc('month', min(seen_at)), date_trunc('month', max(seen_at)), INTERVAL 1 MONTH))::DATE AS month FROM r),
+s AS (
+  SELECT month, company_id, channel, max(struct_pack(s := seen_at, l := loaded_at, v := value)).v AS known,
+         (max(struct_pack(s := seen_at, l := loaded_at, v := value)) FILTER (WHERE loaded_at < month + INTERVAL 1 MONTH)).v AS reported
+  FROM m JOIN r ON seen_at < month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT month, count(*) AS cells, count(*) FILTER (WHERE reported IS NULL) AS added, count(*) FILTER (WHERE reported <> known) AS changed
+FROM s GROUP BY month
+"""

@@ -46,6 +46,8 @@ CASES = {
     "contact_latest_upsert": (contacts.contact_latest_upsert, contacts.CONTACT_LATEST_UPSERT_SQL),
     "activity_columns_csv": (activities.activity_columns_csv, activities.ACTIVITY_COLUMNS_CSV_SQL),
     "activity_code_companies": (activities.activity_code_companies, activities.ACTIVITY_CODE_COMPANIES_SQL),
+    "company_lookalikes": (activities.company_lookalikes, activities.COMPANY_LOOKALIKES_SQL),
+    "register_month_end_restatements": (contacts.register_month_end_restatements, contacts.REGISTER_MONTH_END_RESTATEMENTS_SQL),
     "catalog_column_diff": (catalog.catalog_column_diff, catalog.CATALOG_COLUMN_DIFF_SQL),
     "report_version_rows": (versions.report_version_rows, versions.REPORT_VERSION_ROWS_SQL),
     "version_totals": (versions.version_totals, versions.VERSION_TOTALS_SQL),
