@@ -1,19 +1,21 @@
 """Join documents whose sets of word n-grams are nearly the same, and label the groups that the links form.
 
 Documents with equal sets count once.  A filter on rare n-grams finds the
-documents that can have a partner at all and parts them into families that no
-link crosses.  Inside a family, the sets are stored in a prefix tree, and each
-set is looked up in it.
+documents that can have a partner at all.  Linked sets have similar sizes, so
+families are formed for each size level and the next one, and every link lies in
+one of them.  Inside a family, the sets are stored in a prefix tree, and each set
+is looked up in it.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -48,6 +50,10 @@ class Similarity:
         """Linked sets still share an n-gram when each leaves out this many of its head."""
         return self.shared(self.overlap(size)) - 1
 
+    def level(self, size: str) -> Column:
+        """A number that grows with the logarithm of the size; those of linked sets differ by one at most."""
+        return F.floor(F.log(size) / (math.log(self.whole / self.part) + 1e-9))
+
 
 def shingle_sets(texts: pa.Array, words: int):
     """The distinct n-grams of each whole text in ascending order of their hashes."""
@@ -75,23 +81,27 @@ def outlines(docs: DataFrame, like: Similarity) -> DataFrame:
     return docs.select("id", outline("text").alias("o")).select(F.monotonically_increasing_id().alias("row"), "id", "o.*")
 
 
-def families(sets: DataFrame) -> DataFrame:
-    """``(node, component)`` for the sets that may have a partner; links never leave a component.
+def families(sets: DataFrame, like: Similarity) -> DataFrame:
+    """``(row, upper, component)`` for the sets that may have a partner; every link lies within a component.
 
-    ``sets`` has ``(id, head, spare)``, one row per distinct set.  An n-gram is
+    ``sets`` has ``(row, n, head, spare)``, one row per distinct set.  An n-gram is
     the rarer, the fewer heads hold it.  Only n-grams that another head also holds
     are followed up, and of these each set leaves out its ``spare`` most frequent
-    ones; a set with no more than that has no partner.
+    ones; a set with no more than that has no partner.  A set meets those of its own
+    size level and the next one, and as ``upper`` also those of the level below, so
+    sets of very different sizes never form one family by a chain of others.
     """
-    heads = sets.select("id", F.explode("head").alias("gram"))
-    common = heads.groupBy("gram").agg(F.count("id").alias("holders")).where("holders > 1")
-    shared = (heads.join(common, "gram").groupBy("id")
-              .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams")).join(sets.select("id", "spare"), "id"))
-    rarest = persist_table(shared.where(F.size("grams") > F.col("spare"))
-                           .select("id", F.explode(F.slice("grams", F.lit(1), F.size("grams") - F.col("spare"))).alias("g"))
-                           .select("id", "g.gram"), "rarest")
-    hubs = persist_table(rarest.groupBy("gram").agg(F.min("id").alias("hub")), "hubs")
-    return connected_components(rarest.join(hubs, "gram").where("id <> hub").select("id", "hub").distinct(), "id", "hub")
+    heads = sets.select("row", F.explode("head").alias("gram"))
+    common = heads.groupBy("gram").agg(F.count("row").alias("holders")).where("holders > 1")
+    shared = (heads.join(common, "gram").groupBy("row")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "gram"))).alias("grams")).join(sets.select("row", "n", "spare"), "row"))
+    rarest = (shared.where(F.size("grams") > F.col("spare"))
+              .select("row", like.level("n").alias("level"), F.explode(F.slice("grams", F.lit(1), F.size("grams") - F.col("spare"))).alias("g")))
+    placed = persist_table(rarest.select("row", "level", "g.gram", F.explode(F.array(F.lit(0), F.lit(1))).alias("upper"))
+                           .select((F.col("row") * 2 + F.col("upper")).alias("place"), "gram", (F.col("level") - F.col("upper")).alias("level")), "rarest")
+    hubs = persist_table(placed.groupBy("gram", "level").agg(F.min("place").alias("hub")), "hubs")
+    found = connected_components(placed.join(hubs, ["gram", "level"]).where("place <> hub").select("place", "hub").distinct(), "place", "hub")
+    return found.select(F.shiftright("node", 1).alias("row"), (F.col("node") % 2 == 1).alias("upper"), "component")
 
 
 class PrefixTree:
@@ -154,6 +164,8 @@ def link_family(ids: list, blobs: list[bytes], left: np.ndarray, right: np.ndarr
     tree = PrefixTree([shared[k] for k in members], sizes[members], len(grams))
     present, root = np.zeros(len(grams) + 1, np.uint8), np.arange(len(sets))
     for k in np.flatnonzero(left):
+        if (root[members] == root[k]).all():  # nothing left to connect
+            continue
         present[shared[k]] = 1
         linked = members[tree.search(present, len(shared[k]), sizes[k], like)]
         present[shared[k]] = 0
@@ -182,25 +194,28 @@ def similar_groups(docs: DataFrame, like: Similarity = Similarity(), id_col: str
     equal = (sets.where("n > 0 and id is not null").groupBy("print").agg(F.min(F.struct("id", "row")).alias("one"))
              .select("print", F.col("one.id").alias("first"), "one.row"))
     single = sets.join(equal.select("row"), "row", "left_semi")
-    near = persist_table(families(single).withColumnRenamed("node", "id").join(single.select("id", "n"), "id"), "families")
-    weight = near.groupBy("component").agg(F.ceil(F.sum("n") / block_grams).cast("int").alias("blocks"))
+    near = persist_table(families(single, like).join(single.select("row", "id", "n"), "row"), "families")
+    weight = (near.groupBy("component").agg(F.ceil(F.sum("n") / block_grams).cast("int").alias("blocks"), F.every("upper").alias("above"))
+              .where("not above").drop("above"))  # sets of the upper level alone meet in the next family
+    places = near.join(weight, "component").groupBy("id").agg(F.collect_set(F.struct("component", "upper", "blocks")).alias("places"))
 
     @arrow_udf("binary")
     def whole_set(column: pa.Array) -> pa.Array:
         return pa.array([s.tobytes() for s in shingle_sets(column, like.words)], pa.binary())
 
-    placed = (near.join(weight, "component").dropDuplicates(["id"])
-              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-              .hint("merge").join(texts.where("id is not null"), "id")  # both sides grow with the corpus
-              .select("id", "component", "block", "blocks", whole_set("text").alias("grams")))
+    placed = (places.hint("merge").join(texts.where("id is not null"), "id")  # both sides grow with the corpus
+              .select("id", "places", whole_set("text").alias("grams"))
+              .select("id", "grams", F.explode("places").alias("p")).select("id", "grams", "p.*")
+              .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
     meetings = (placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                .select("id", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "grams"))
+                .select("id", "component", "upper", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "grams"))
     id_type = docs.schema[id_col].dataType
 
     def link(table: pa.Table) -> pa.Table:
         block, low, high = (table[c].to_numpy() for c in ("block", "low", "high"))
-        ids = table["id"].to_pylist()
-        pairs = link_family(ids, table["grams"].to_pylist(), block == low, block == high, like)
+        ids, upper = table["id"].to_pylist(), table["upper"].to_numpy()
+        seeking = (block == low) & ~(upper & (low == high))
+        pairs = link_family(ids, table["grams"].to_pylist(), seeking, block == high, like)
         kind = table["id"].type
         return pa.table({"a": pa.array([a for a, _ in pairs], kind), "b": pa.array([b for _, b in pairs], kind)})
 
