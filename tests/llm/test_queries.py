@@ -10,7 +10,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 import corpus_pipeline
 from tessera.llm import queries, secrets
@@ -149,3 +152,13 @@ def test_every_stage_of_the_pipeline(spark, folder, docs):
         assert kept.columns == table.columns and after < before and len(after) > len(before) / 2, name
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == after
+
+
+def test_the_pipeline_hands_long_texts_to_python_in_small_batches(spark):
+    @arrow_udf("bigint")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts), pa.int64())
+
+    corpus_pipeline.prepare(spark)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    assert texts.select(batch_bytes("text").alias("n")).agg(F.max("n")).first()[0] < 10e6
