@@ -13,6 +13,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +31,17 @@ def load_tokenizer(path: str):
     return Tokenizer.from_file(path)
 
 
+LAST_LATIN = "\u024f"
+
+
+def byte_letters() -> dict[int, str]:
+    """How byte-level BPE writes the characters up to ``LAST_LATIN``: one printable character for each byte."""
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in printable]
+    letters = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
+    return {code: "".join(letters[b] for b in chr(code).encode()) for code in range(ord(LAST_LATIN) + 1)}
+
+
 class ChunkTokens(dict):
     """Token ids (little-endian 32-bit) of chunks of text that follow a space, each tokenised once.
 
@@ -38,12 +50,21 @@ class ChunkTokens(dict):
     space-led chunks.  Chunks that begin or end with white space have no entry
     of their own (``None``): texts with them are tokenised whole, and so are texts
     that hold one of the tokenizer's added tokens.
+
+    BPE also parts a chunk at single line breaks and a letter from the marks after
+    it.  Parts that follow no space have a space before their key, which no chunk
+    has.  Words of Latin letters go straight to the tokenizer's BPE model: there is
+    nothing in them to split first.
     """
 
+    letters = byte_letters()
+
     def __init__(self, path: str, limit: int = 1_000_000):
         self.tokenizer, self.limit = load_tokenizer(path), limit
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {mark: self.encode(mark) for mark in ".,"}
+        self.merge, self.line_break = self.tokenizer.model.tokenize, self.encode("\n")
+        split = self.tokenizer.pre_tokenizer
+        self.parted = self.tokenizer.normalizer is None and getattr(split, "use_regex", False) and not split.add_prefix_space
 
     def encode(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -51,21 +72,32 @@ class ChunkTokens(dict):
     def __missing__(self, chunk: str) -> bytes | None:
         if len(self) >= self.limit:
             self.clear()
-        if not chunk or chunk[0].isspace() or chunk[-1].isspace():
+        key, before, text = (" ", "", chunk[1:]) if chunk[:1] == " " else ("", " ", chunk)
+        if not text or text[0].isspace() or text[-1].isspace():
             ids = None
-        elif chunk[-1] in self.marks and chunk[-2:-1].isalpha() and (word := self[chunk[:-1]]):
-            ids = word + self.marks[chunk[-1]]  # BPE also parts a letter from the mark after it
+        elif not self.parted:
+            ids = self.encode(before + text)
+        elif text.isalpha() and (text.isascii() or max(text) <= LAST_LATIN):
+            ids = array("I", [token.id for token in self.merge((before + text).translate(self.letters))]).tobytes()
+        elif "\n" in text:
+            first, *lines = text.split("\n")
+            parts = [self[key + first], *[self[" " + line] for line in lines]]
+            ids = self.encode(before + text) if None in parts else self.line_break.join(parts)
+        elif (word := text.rstrip(punctuation)) != text and word[-1:].isalpha():
+            ids = self[key + word] + self[" " + text[len(word):]]
         else:
-            ids = self.encode(" " + chunk)
+            ids = self.encode(before + text)
         self[chunk] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
         first, *chunks = text.split(" ")
-        ids = [self[c] for c in chunks]
-        if None in ids or first[-1:].isspace() or any(token in text for token in self.added):
+        if first[-1:].isspace() or any(token in text for token in self.added):
+            return self.encode(text)
+        try:
+            return self.encode(first) + b"".join(map(self.__getitem__, chunks))
+        except TypeError:  # a chunk has no entry of its own
             return self.encode(text)
-        return self.encode(first) + b"".join(ids)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end: int = 0, text_col: str = "text") -> DataFrame:

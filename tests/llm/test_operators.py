@@ -96,6 +96,31 @@ def test_tokens_and_packing(docs, texts):
     assert len(used) <= 1.05 * sum(map(len, ids.values())) / 64 + 1
 
 
+def test_words_are_tokenised_once_whatever_stands_around_them():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    calls = []
+
+    class Counted(packing.ChunkTokens):
+        def encode(self, text):
+            calls.append(text)
+            return super().encode(text)
+
+    known = Counted(path)
+    known.whole("The naïve reader, then;\nAnother line")
+    calls.clear()
+    text = "The reader;\nAnother naïve, line,\nAnother reader, größer"
+    assert known.whole(text) == packing.ChunkTokens(path).encode(text)
+    assert calls == ["The"]
+
+    pick = random.Random(3)
+    parts = ["a", "Word", "don", "s", "'s", "'", "é", "ǆ", "ʰ", "ж", "中", "’", ".", ",", "!?", "_", "1", "²", "\n", "\r", "\t", "\x1f", "\x00", "\xa0", "\u0301"]
+    for _ in range(3000):
+        text = "".join(pick.choice([*parts, *[" "] * 6]) for _ in range(pick.randint(0, 14)))
+        assert known.whole(text) == packing.ChunkTokens.encode(known, text), text
+    lines = "x " + "\n".join(["word"] * 5000)
+    assert known.whole(lines) == packing.ChunkTokens.encode(known, lines)
+
+
 def test_plan_is_close_to_the_least_number_of_sequences():
     pick = random.Random(1)
     counts = {length: pick.randint(1, 50) for length in pick.sample(range(1, 2049), 900)}
